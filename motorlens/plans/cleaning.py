@@ -13,7 +13,6 @@ the output schema. Every other statistic stays a lazy aggregate joined back into
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,9 @@ from motorlens.config import DEFAULT_CLEANING, RAW_COLUMNS, CleaningParams
 from motorlens.operators import cleaning as ops
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
-from motorlens.session import local_path, scratch_path
-from motorlens.sources.tables import conform_raw_ads, read_car_ads, require_columns
+from motorlens.session import scratch_path
+from motorlens.sources.sinks import input_fingerprint, path_exists, write_json_report, write_parquet
+from motorlens.sources.tables import read_car_ads, require_columns, table_path
 
 CLEAN_BASE_COLUMNS = (
     "listing_id", "ingested_at", "price", "currency", "condition", "brand", "model", "version", "generation",
@@ -65,7 +65,7 @@ class Vocabulary:
 def latest_ads(raw: DataFrame) -> DataFrame:
     """The current copy of every ad (see :func:`latest_copies`), columns unchanged."""
     require_columns(raw, RAW_COLUMNS, "car_ads")
-    return latest_copies(conform_raw_ads(raw))
+    return latest_copies(raw.select(*RAW_COLUMNS))
 
 
 def prepare_rows(latest: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
@@ -112,36 +112,68 @@ def apply_vocabulary(prepared: DataFrame, vocab: Vocabulary, params: CleaningPar
     return ops.add_tag_flags(df, vocab.tags)
 
 
-def clean_from_prepared(prepared: DataFrame, vocab: Vocabulary, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """Steps after the vocabulary: price cap, ceilings, imputation, features, popularity."""
+def survivors_from_prepared(prepared: DataFrame, vocab: Vocabulary, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Caps and flags, then the price filter (cap over all latest ads) and the ceilings."""
     df = apply_vocabulary(prepared, vocab, params)
     cap = ops.price_cap_stats(prepared, params.price_quantile, params.quantile_accuracy)
     df = ops.keep_priced_under_cap(df, cap)
-    df = ops.null_above_ceilings(df, params.ceilings)
-    df = ops.impute_numeric(df, params.quantile_accuracy)
+    return ops.null_above_ceilings(df, params.ceilings)
+
+
+def clean_from_survivors(survivors: DataFrame, vocab: Vocabulary, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Imputation, engineered features and popularity shares over the surviving rows."""
+    df = ops.impute_numeric(survivors, params.quantile_accuracy)
     df = ops.add_owner_and_age(df, params.min_vehicle_age)
     df = ops.add_popularity(df, {"brand": "brand_popularity", "model_capped": "model_popularity"})
     return df.select(*CLEAN_BASE_COLUMNS, *vocab.flag_columns)
 
 
-def build_clean_listings(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> tuple[DataFrame, Vocabulary, DataFrame]:
-    """Lazy clean table from a raw feed, with its vocabulary and the prepared latest ads."""
+def build_clean_listings(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING,
+                         work_path: str | None = None) -> tuple[DataFrame, Vocabulary, DataFrame]:
+    """Clean table from a raw feed, with its vocabulary and the prepared latest ads.
+
+    With ``work_path`` the prepared latest ads and the surviving rows are written there and read
+    back: each statistic then scans only its own columns of a written table instead of
+    repeating the deduplication shuffle, and the plan stays small.
+    """
     prepared = prepare_rows(latest_ads(raw), params)
+    if work_path:
+        prepared = write_parquet(prepared, f"{work_path}/prepared")
     vocab = learn_vocabulary(prepared, params)
-    return clean_from_prepared(prepared, vocab, params), vocab, prepared
+    survivors = survivors_from_prepared(prepared, vocab, params)
+    if work_path:
+        survivors = write_parquet(survivors, f"{work_path}/survivors")
+    return clean_from_survivors(survivors, vocab, params), vocab, prepared
+
+
+_CLEAN_TABLES: dict[tuple, str] = {}
 
 
 def clean_listings_frame(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """The clean listings of the ads feed in ``data_dir``, as a lazy DataFrame."""
-    return build_clean_listings(read_car_ads(spark, data_dir), params)[0]
+    """The clean listings of the ads feed in ``data_dir``.
+
+    Built once per input and session and stored as a Parquet table in the shared folder; later
+    calls with unchanged input files read that table, like jobs that start from a written
+    clean table.
+    """
+    key = (id(spark.sparkContext), input_fingerprint(spark, table_path(data_dir, "car_ads")), params)
+    path = _CLEAN_TABLES.get(key)
+    if path is None or not path_exists(spark, f"{path}/clean_listings"):
+        path = scratch_path(spark, "clean")
+        clean, _, _ = build_clean_listings(read_car_ads(spark, data_dir), params, work_path=path)
+        write_parquet(clean, f"{path}/clean_listings")
+        _CLEAN_TABLES[key] = path
+    return spark.read.parquet(f"{path}/clean_listings")
 
 
-def strict_clean_from_raw(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+def strict_clean_from_raw(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, work_path: str | None = None) -> DataFrame:
     """Drop policy: rows with a bad or missing price, mileage, power or displacement are dropped.
 
     No imputation, category caps or model popularity; the raw tag text is kept.
     """
     prepared = prepare_rows(latest_ads(raw).withColumn("features_raw_kept", F.col("features_raw")), params)
+    if work_path:
+        prepared = write_parquet(prepared, f"{work_path}/prepared")
     vocab = learn_vocabulary(prepared, params)
     df = ops.add_tag_flags(prepared, vocab.tags)
     cap = ops.price_cap_stats(prepared, params.price_quantile, params.quantile_accuracy)
@@ -185,19 +217,15 @@ def run_clean_listings(spark: SparkSession, raw: DataFrame, output_path: str,
 
     Returns both read back from storage, so later steps start from the written files.
     """
-    clean, vocab, prepared = build_clean_listings(raw, params)
-    clean.write.mode("overwrite").parquet(f"{output_path}/clean_listings")
-    written = spark.read.parquet(f"{output_path}/clean_listings")
-    summary = processing_summary_frame(raw, latest_ads(raw), written, vocab, prepared, params)
-    summary.coalesce(1).write.mode("overwrite").json(f"{output_path}/processing_summary")
-    return written, spark.read.schema(summary.schema).json(f"{output_path}/processing_summary")
+    clean, vocab, prepared = build_clean_listings(raw, params, work_path=f"{output_path}/_work")
+    written = write_parquet(clean, f"{output_path}/clean_listings")
+    summary = processing_summary_frame(raw, prepared, written, vocab, prepared, params)
+    return written, write_json_report(summary, f"{output_path}/processing_summary")
 
 
 def run_clean_listings_strict(spark: SparkSession, raw: DataFrame, output_path: str,
                               params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    strict = strict_clean_from_raw(raw, params)
-    strict.write.mode("overwrite").parquet(f"{output_path}/clean_listings_strict")
-    return spark.read.parquet(f"{output_path}/clean_listings_strict")
+    return write_parquet(strict_clean_from_raw(raw, params, f"{output_path}/_work"), f"{output_path}/clean_listings_strict")
 
 
 # ---- Jobs over a data folder, one per published table ------------------------------------------
@@ -222,12 +250,3 @@ def processing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_listings_strict(spark, read_car_ads(spark, data_dir), scratch_path(spark, "strict"))
-
-
-def read_summary_json(path: str) -> dict:
-    """Reads a written summary folder's single JSON line (for inspection and tests)."""
-    import glob
-
-    files = sorted(glob.glob(f"{local_path(path)}/part-*.json"))
-    with open(files[0], encoding="utf-8") as fh:
-        return json.loads(fh.readline())
