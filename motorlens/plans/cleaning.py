@@ -23,7 +23,7 @@ from motorlens.operators import cleaning as ops
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
 from motorlens.session import scratch_path
-from motorlens.sources.sinks import input_fingerprint, path_exists, write_json_report, write_parquet
+from motorlens.sources.sinks import input_fingerprint, stored_table, write_json_report, write_parquet
 from motorlens.sources.tables import read_car_ads, require_columns, table_path
 
 CLEAN_BASE_COLUMNS = (
@@ -146,9 +146,6 @@ def build_clean_listings(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANI
     return clean_from_survivors(survivors, vocab, params), vocab, prepared
 
 
-_CLEAN_TABLES: dict[tuple, str] = {}
-
-
 def clean_listings_frame(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
     """The clean listings of the ads feed in ``data_dir``.
 
@@ -156,14 +153,13 @@ def clean_listings_frame(spark: SparkSession, data_dir: str, params: CleaningPar
     calls with unchanged input files read that table, like jobs that start from a written
     clean table.
     """
-    key = (id(spark.sparkContext), input_fingerprint(spark, table_path(data_dir, "car_ads")), params)
-    path = _CLEAN_TABLES.get(key)
-    if path is None or not path_exists(spark, f"{path}/clean_listings"):
-        path = scratch_path(spark, "clean")
-        clean, _, _ = build_clean_listings(read_car_ads(spark, data_dir), params, work_path=path)
-        write_parquet(clean, f"{path}/clean_listings")
-        _CLEAN_TABLES[key] = path
-    return spark.read.parquet(f"{path}/clean_listings")
+    key = (input_fingerprint(spark, table_path(data_dir, "car_ads")), params)
+
+    def build() -> DataFrame:
+        work = scratch_path(spark, "clean-work")
+        return build_clean_listings(read_car_ads(spark, data_dir), params, work_path=work)[0]
+
+    return stored_table(spark, "clean", key, build)
 
 
 def strict_clean_from_raw(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, work_path: str | None = None) -> DataFrame:

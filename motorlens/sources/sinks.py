@@ -60,3 +60,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+_STORED: dict[tuple, str] = {}
+
+
+def stored_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
+    """A table built once per session and key, written under the shared folder and read back.
+
+    ``build`` returns the DataFrame to store; later calls with the same key read the written
+    table. Keys include a fingerprint of the input files, so changed inputs rebuild it.
+    """
+    from motorlens.session import scratch_path
+
+    full_key = (id(spark.sparkContext), name, key)
+    path = _STORED.get(full_key)
+    if path is None or not path_exists(spark, path):
+        path = scratch_path(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        _STORED[full_key] = path
+    return spark.read.parquet(path)
