@@ -246,3 +246,113 @@ def processing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_listings_strict(spark, read_car_ads(spark, data_dir), scratch_path(spark, "strict"))
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------------------
+# The clean-listings chain written independently in DuckDB SQL over a view named car_ads. It is
+# used to check the Spark jobs; queries over the clean table append their SELECT to it.
+
+_TAG_LIST_RE = r"""^\[\s*(?:(?:'[^']*'|"[^"]*")(?:\s*,\s*(?:'[^']*'|"[^"]*"))*)?\s*\]"""
+_TAG_ITEM_RE = r"""'[^']*'|"[^"]*\""""
+_OUTER_SPACE_RE = r"^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$"
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+
+LATEST_ADS_SQL = """
+latest AS (
+  SELECT * FROM car_ads
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY ingested_at DESC,
+    price DESC NULLS LAST, currency DESC NULLS LAST, condition DESC NULLS LAST, brand DESC NULLS LAST,
+    model DESC NULLS LAST, version DESC NULLS LAST, generation DESC NULLS LAST, production_year DESC NULLS LAST,
+    mileage_km DESC NULLS LAST, power_hp DESC NULLS LAST, displacement_cm3 DESC NULLS LAST,
+    fuel_type DESC NULLS LAST, co2_emissions DESC NULLS LAST, drive DESC NULLS LAST, transmission DESC NULLS LAST,
+    vehicle_type DESC NULLS LAST, doors_number DESC NULLS LAST, colour DESC NULLS LAST,
+    origin_country DESC NULLS LAST, first_owner DESC NULLS LAST, first_registration_date DESC NULLS LAST,
+    offer_publication_date DESC NULLS LAST, offer_location DESC NULLS LAST, features_raw DESC NULLS LAST) = 1
+)"""
+
+PREPARED_ADS_SQL = LATEST_ADS_SQL + f""",
+dated AS (
+  SELECT * REPLACE (
+      CASE WHEN regexp_matches(first_registration_date, '{_DMY}')
+           THEN try_strptime(first_registration_date, '%d/%m/%Y')::DATE END AS first_registration_date,
+      CASE WHEN regexp_matches(offer_publication_date, '{_DMY}')
+           THEN try_strptime(offer_publication_date, '%d/%m/%Y')::DATE END AS offer_publication_date),
+    price * CASE WHEN currency = 'EUR' THEN 4.5 ELSE 1.0 END AS price_pln
+  FROM latest
+),
+prepared AS (
+  SELECT * REPLACE (
+      coalesce(condition, 'Unknown') AS condition, coalesce(brand, 'Unknown') AS brand,
+      coalesce(model, 'Unknown') AS model, coalesce(version, 'Unknown') AS version,
+      coalesce(generation, 'Unknown') AS generation, coalesce(fuel_type, 'Unknown') AS fuel_type,
+      coalesce(drive, 'Unknown') AS drive, coalesce(transmission, 'Unknown') AS transmission,
+      coalesce(vehicle_type, 'Unknown') AS vehicle_type, coalesce(colour, 'Unknown') AS colour,
+      coalesce(origin_country, 'Unknown') AS origin_country, coalesce(offer_location, 'Unknown') AS offer_location,
+      coalesce(first_owner, 'Unknown') AS first_owner),
+    coalesce(year(offer_publication_date), 2021)::INT AS offer_year,
+    coalesce(month(offer_publication_date), 1)::INT AS offer_month,
+    coalesce(year(first_registration_date), production_year)::INT AS registration_year,
+    list_filter(list_transform(
+      regexp_extract_all(coalesce(regexp_extract(features_raw, '{_TAG_LIST_RE.replace("'", "''")}', 0), ''),
+                         '{_TAG_ITEM_RE.replace("'", "''")}'),
+      lambda x: regexp_replace(x[2:-2], '{_OUTER_SPACE_RE}', '', 'g')), lambda x: x <> '') AS features_list
+  FROM dated
+)"""
+
+CLEAN_LISTINGS_SQL = "WITH " + PREPARED_ADS_SQL + """,
+kept_model AS (SELECT model AS v FROM prepared GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 80),
+kept_version AS (SELECT version AS v FROM prepared GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50),
+kept_generation AS (SELECT generation AS v FROM prepared GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50),
+kept_location AS (SELECT offer_location AS v FROM prepared GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 60),
+cap AS (SELECT quantile_cont(price_pln, 0.995) AS price_cap FROM prepared),
+survivors AS (
+  SELECT p.* REPLACE (
+      CASE WHEN mileage_km <= 1000000 THEN mileage_km END AS mileage_km,
+      CASE WHEN power_hp <= 1000 THEN power_hp END AS power_hp,
+      CASE WHEN displacement_cm3 <= 8000 THEN displacement_cm3 END AS displacement_cm3),
+    len(features_list)::INT AS feature_count,
+    CASE WHEN model IN (SELECT v FROM kept_model) THEN model ELSE 'Other' END AS model_capped,
+    CASE WHEN version IN (SELECT v FROM kept_version) THEN version ELSE 'Other' END AS version_capped,
+    CASE WHEN generation IN (SELECT v FROM kept_generation) THEN generation ELSE 'Other' END AS generation_capped,
+    CASE WHEN offer_location IN (SELECT v FROM kept_location) THEN offer_location ELSE 'Other' END AS location_capped
+  FROM prepared p, cap
+  WHERE p.price_pln > 0 AND p.price_pln <= cap.price_cap
+),
+brand_med AS (SELECT brand, median(mileage_km) AS bm, median(power_hp) AS bp FROM survivors GROUP BY 1),
+fuel_med AS (SELECT fuel_type, median(displacement_cm3) AS fd, median(co2_emissions) AS fc FROM survivors GROUP BY 1),
+group_filled AS (
+  SELECT s.* REPLACE (coalesce(s.mileage_km, b.bm) AS mileage_km, coalesce(s.power_hp, b.bp) AS power_hp,
+                      coalesce(s.displacement_cm3, f.fd) AS displacement_cm3, coalesce(s.co2_emissions, f.fc) AS co2_emissions)
+  FROM survivors s LEFT JOIN brand_med b USING (brand) LEFT JOIN fuel_med f USING (fuel_type)
+),
+global_med AS (
+  SELECT median(mileage_km) AS gm, median(power_hp) AS gp, median(displacement_cm3) AS gd, median(co2_emissions) AS gc,
+         (SELECT doors_number FROM survivors WHERE doors_number IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS gdoors
+  FROM group_filled
+),
+imputed AS (
+  SELECT g.* REPLACE (coalesce(mileage_km, gm) AS mileage_km, coalesce(power_hp, gp) AS power_hp,
+                      coalesce(displacement_cm3, gd) AS displacement_cm3, coalesce(co2_emissions, gc) AS co2_emissions,
+                      trunc(coalesce(doors_number, gdoors))::INT AS doors_number)
+  FROM group_filled g, global_med
+),
+featured AS (
+  SELECT *,
+    CASE WHEN lower(first_owner) = 'yes' THEN 1 ELSE 0 END AS is_first_owner,
+    CASE WHEN offer_year - production_year <= 0 THEN 0.5 ELSE (offer_year - production_year)::DOUBLE END AS vehicle_age
+  FROM imputed
+),
+clean AS (
+  SELECT listing_id, ingested_at, price, currency, condition, brand, model, version, generation, production_year,
+    mileage_km, power_hp, displacement_cm3, fuel_type, co2_emissions, drive, transmission, vehicle_type, doors_number,
+    colour, origin_country, first_owner, first_registration_date, offer_publication_date, offer_location, price_pln,
+    offer_year, offer_month, registration_year, features_list, feature_count, model_capped, version_capped,
+    generation_capped, location_capped, is_first_owner, vehicle_age, mileage_km / vehicle_age AS mileage_per_year,
+    count(*) OVER (PARTITION BY brand) / count(*) OVER () AS brand_popularity,
+    count(*) OVER (PARTITION BY model_capped) / count(*) OVER () AS model_popularity
+  FROM featured
+)
+"""
+
+LATEST_ADS_QUERY_SQL = "WITH " + LATEST_ADS_SQL + "\nSELECT * FROM latest"
+CLEAN_LISTINGS_QUERY_SQL = CLEAN_LISTINGS_SQL + "SELECT * FROM clean"
