@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from motorlens.config import SEED
 from motorlens.models import prepare as mp
 from motorlens.models import train as mt
+from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
 from motorlens.plans.cleaning import clean_listings_frame
 from motorlens.plans.evaluation import classification_metrics_table, regression_metrics_table, roc_auc_table
 from motorlens.plans.pricing import sample_listings
@@ -515,3 +516,22 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     train_compact_price_model(spark, data_dir, path)
     return run_batch_score(spark, data_dir, path, scratch_path(spark, "request-scores"))
 
+
+
+# ---- Reference SQL (DuckDB) over a view named car_ads ----------------------------------------------
+
+ABOVE_MEDIAN_LABEL_SQL = _CLEAN + """
+SELECT listing_id, price_pln, CASE WHEN price_pln > (SELECT median(price_pln) FROM clean) THEN 1 ELSE 0 END AS above_median
+FROM clean"""
+
+COMPACT_FEATURE_TABLE_SQL = _CLEAN + """
+SELECT listing_id, price_pln, mileage_km, power_hp, vehicle_age, brand, model_capped, fuel_type FROM clean"""
+
+MODEL_FEATURE_TABLE_SQL = _CLEAN + """
+SELECT listing_id, ln(1 + price_pln) AS log_price, production_year::DOUBLE AS production_year, mileage_km, power_hp,
+       displacement_cm3, co2_emissions, doors_number::DOUBLE AS doors_number, offer_year::DOUBLE AS offer_year,
+       offer_month::DOUBLE AS offer_month, vehicle_age, mileage_per_year, feature_count::DOUBLE AS feature_count,
+       brand_popularity, model_popularity, is_first_owner::DOUBLE AS is_first_owner,
+       registration_year::DOUBLE AS registration_year, condition, brand, model_capped, version_capped, generation_capped,
+       fuel_type, drive, transmission, vehicle_type, colour, origin_country, location_capped
+FROM clean"""

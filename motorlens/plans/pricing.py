@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.columns import transmission_label
 from motorlens.functions.stats import box_stats, median, pearson, rank_top
+from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
 from motorlens.plans.cleaning import clean_listings_frame
 
 CORRELATION_COLUMNS = (
@@ -336,3 +337,147 @@ def select_segment(clean: DataFrame, brand: str | None = None, model: str | None
     if max_age is not None:
         cond = cond & (F.col("vehicle_age") <= F.lit(float(max_age)))
     return clean.filter(cond)
+
+
+# ---- Reference SQL (DuckDB) over a view named car_ads ----------------------------------------------
+
+
+def _box_sql(key: str, source: str) -> str:
+    return f"""
+q AS (SELECT {key}, count(*) AS listings, quantile_cont(price_pln, 0.25) AS q1, quantile_cont(price_pln, 0.5) AS median,
+             quantile_cont(price_pln, 0.75) AS q3 FROM {source} GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.{key}, listings, q1, median, q3,
+       min(price_pln) FILTER (WHERE price_pln >= lo) AS lower_whisker,
+       max(price_pln) FILTER (WHERE price_pln <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE price_pln < lo OR price_pln > hi) AS outliers
+FROM f JOIN {source} s ON s.{key} = f.{key}
+GROUP BY f.{key}, listings, q1, median, q3"""
+
+
+def _depreciation_sql(key: str, n: int, after_filter: bool) -> str:
+    pick_from = "ranged" if after_filter else "clean"
+    return _CLEAN + f""",
+ranged AS (SELECT * FROM clean WHERE vehicle_age BETWEEN 0 AND 15),
+top AS (SELECT {key} FROM {pick_from} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT {n}),
+curve AS (SELECT {key}, vehicle_age, median(price_pln) AS median_price_pln FROM ranged
+          WHERE {key} IN (SELECT {key} FROM top) GROUP BY 1, 2),
+based AS (SELECT *, first_value(median_price_pln) OVER (PARTITION BY {key} ORDER BY vehicle_age) AS baseline_price FROM curve)
+SELECT {key}, vehicle_age, median_price_pln, baseline_price, 100 * median_price_pln / baseline_price AS price_pct_of_new
+FROM based WHERE baseline_price > 0"""
+
+
+def _premium_sql(key: str, min_rows: int) -> str:
+    return _CLEAN + f""",
+g AS (SELECT {key}, count(*) AS listings, median(price_pln) AS median_price_pln FROM clean GROUP BY 1
+      HAVING count(*) >= {min_rows}),
+base AS (SELECT median_price_pln AS b FROM g ORDER BY listings DESC, {key} LIMIT 1)
+SELECT {key}, listings, median_price_pln, 100 * (median_price_pln / b - 1) AS premium_pct_vs_baseline
+FROM g, base WHERE b > 0"""
+
+
+MEDIAN_PRICE_BY_YEAR_SQL = _CLEAN + """
+SELECT production_year, count(*) AS listings, median(price_pln) AS median_price_pln FROM clean GROUP BY 1"""
+
+PRICE_LOG_HISTOGRAM_SQL = _CLEAN + """,
+l AS (SELECT log10(price_pln) AS lx FROM clean),
+b AS (SELECT min(lx) AS lo, max(lx) AS hi, (max(lx) - min(lx)) / 60 AS w FROM l),
+binned AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((lx - lo) / w) + 1, 60) END::INT AS bin FROM l, b),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY 1)
+SELECT r.bin::INT AS bin, lo + (r.bin - 1) * w AS lower_log10, lo + r.bin * w AS upper_log10, coalesce(n, 0) AS listings
+FROM (SELECT range AS bin FROM range(1, 61)) r CROSS JOIN b LEFT JOIN counts c ON c.bin = r.bin WHERE lo IS NOT NULL"""
+
+BOX_STATS_BY_FUEL_SQL = _CLEAN + "," + _box_sql("fuel_type", "clean")
+
+BOX_STATS_TOP_BRANDS_SQL = _CLEAN + """,
+top AS (SELECT brand FROM clean GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 15),
+tb AS (SELECT * FROM clean WHERE brand IN (SELECT brand FROM top)),""" + _box_sql("brand", "tb")
+
+
+def _corr_sql() -> str:
+    cols = list(CORRELATION_COLUMNS)
+    parts = []
+    for a in cols:
+        for b in cols:
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 "
+                f"AND regr_syy({b}, {a}) > 0 THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
+                f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END AS r FROM clean"
+            )
+    return _CLEAN + "\nUNION ALL\n".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+DEPRECIATION_BY_BRAND_SQL = _depreciation_sql("brand", 10, False)
+DEPRECIATION_BY_TYPE_SQL = _depreciation_sql("vehicle_type", 6, True)
+
+FIRST_OWNER_PREMIUM_SQL = _CLEAN + """,
+y AS (SELECT brand, count(*) AS listings,
+             median(price_pln) FILTER (WHERE is_first_owner = 1) AS median_first_owner,
+             median(price_pln) FILTER (WHERE is_first_owner = 0) AS median_other
+      FROM clean WHERE production_year = 2018 GROUP BY 1),
+k AS (SELECT *, 100 * (median_first_owner / median_other - 1) AS premium_pct FROM y
+      WHERE listings >= 30 AND median_first_owner IS NOT NULL AND median_other IS NOT NULL)
+SELECT row_number() OVER (ORDER BY listings DESC, premium_pct DESC, brand)::INT AS rank, brand, listings,
+       median_first_owner, median_other, premium_pct
+FROM k ORDER BY listings DESC, premium_pct DESC, brand LIMIT 15"""
+
+COLOUR_PREMIUM_SQL = _CLEAN + """,
+seg AS (SELECT * FROM clean WHERE lower(brand) = 'volkswagen' AND production_year = 2020),
+sm AS (SELECT median(price_pln) AS segment_median FROM seg),
+c AS (SELECT colour, count(*) AS listings, median(price_pln) AS median_price_pln FROM seg GROUP BY 1 HAVING count(*) >= 20)
+SELECT colour, listings, median_price_pln, segment_median, 100 * (median_price_pln / segment_median - 1) AS premium_pct_vs_brand
+FROM c, sm WHERE segment_median > 0"""
+
+DRIVE_PREMIUM_SQL = _premium_sql("drive", 40)
+TRANSMISSION_PREMIUM_SQL = _premium_sql("transmission", 40)
+
+MEAN_PRICE_BY_TRANSMISSION_LABEL_SQL = _CLEAN + r""",
+lab AS (SELECT CASE WHEN contains(t, 'man') THEN 'manual' WHEN contains(t, 'auto') THEN 'automatic' ELSE 'other' END AS
+               transmission_label, price_pln
+        FROM (SELECT lower(regexp_replace(transmission, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS t, price_pln FROM clean))
+SELECT transmission_label, count(*) AS listings, avg(price_pln) AS mean_price_pln FROM lab
+WHERE transmission_label IN ('manual', 'automatic') GROUP BY 1"""
+
+OWNER_MEDIAN_PIVOT_SQL = _CLEAN + """
+SELECT brand, median(price_pln) FILTER (WHERE is_first_owner = 0) AS median_not_first_owner,
+       median(price_pln) FILTER (WHERE is_first_owner = 1) AS median_first_owner
+FROM clean GROUP BY 1
+HAVING count(*) FILTER (WHERE is_first_owner = 0) > 0 AND count(*) FILTER (WHERE is_first_owner = 1) > 0"""
+
+MEDIAN_PRICE_BY_SEGMENT_SQL = _CLEAN + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS listings, median(price_pln) AS median_price_pln "
+    f"FROM clean GROUP BY {c} HAVING count(*) >= 50"
+    for c in SEGMENT_COLUMNS
+)
+
+_TIERS_SQL = """
+bm AS (SELECT brand, count(*) AS listings, median(price_pln) AS median_price_pln FROM clean GROUP BY 1 HAVING count(*) >= 50),
+r AS (SELECT *, row_number() OVER (ORDER BY median_price_pln) - 1 AS rk, count(*) OVER () AS n FROM bm),
+e AS (SELECT max(median_price_pln) FILTER (WHERE rk = floor((n - 1) / 3)) AS e1,
+             max(median_price_pln) FILTER (WHERE rk = floor(2 * (n - 1) / 3)) AS e2 FROM r),
+t AS (SELECT bm.*, CASE WHEN median_price_pln <= e1 THEN 'cheap' WHEN median_price_pln <= e2 THEN 'medium'
+                        ELSE 'premium' END AS price_cluster FROM bm, e),
+tiers AS (SELECT * FROM t WHERE (SELECT count(DISTINCT price_cluster) FROM t) = 3)"""
+
+BRAND_TIERS_QUANTILE_SQL = _CLEAN + "," + _TIERS_SQL + """
+SELECT brand, listings, median_price_pln, price_cluster FROM tiers"""
+
+BRAND_MARKET_SUMMARY_SQL = _CLEAN + "," + _TIERS_SQL + """
+SELECT s.brand, s.listings, s.listings / (SELECT count(*) FROM clean) AS share, s.median_price_pln,
+       s.median_vehicle_age, s.first_owner_share, tiers.price_cluster AS price_tier
+FROM (SELECT brand, count(*) AS listings, median(price_pln) AS median_price_pln, median(vehicle_age) AS median_vehicle_age,
+             avg(is_first_owner) AS first_owner_share FROM clean GROUP BY 1 HAVING count(*) >= 50) s
+LEFT JOIN tiers USING (brand)"""
+
+SEGMENT_LISTINGS_SQL = _CLEAN + """
+SELECT listing_id, brand, model_capped, vehicle_age, price_pln FROM clean"""
+
+TOP_BRANDS_SQL = _CLEAN + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, brand)::INT AS rank, brand, count(*) AS listings
+FROM clean GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 15"""
+
+PRICIEST_LISTINGS_SQL = _CLEAN + """
+SELECT row_number() OVER (ORDER BY price_pln DESC, listing_id)::INT AS rank, listing_id, brand, model, production_year, price_pln
+FROM clean ORDER BY price_pln DESC, listing_id LIMIT 100"""

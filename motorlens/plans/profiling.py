@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorlens.config import MODEL_CATEGORICAL_COLUMNS, RAW_COLUMNS
+from motorlens.config import MODEL_CATEGORICAL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from motorlens.operators.vocabulary import value_counts_long
+from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
+from motorlens.plans.cleaning import LATEST_ADS_SQL as _LATEST
 from motorlens.plans.cleaning import clean_listings_frame, latest_ads
 from motorlens.sources.tables import read_car_ads
 
@@ -72,3 +74,33 @@ def approx_distinct_listings_by_brand(spark: SparkSession, data_dir: str, relati
         F.count(F.lit(1)).cast("bigint").alias("feed_rows"),
         F.approx_count_distinct("listing_id", relative_sd).cast("double").alias("approx_listings"),
     )
+
+
+# ---- Reference SQL (DuckDB) over a view named car_ads ----------------------------------------------
+
+_TEXT_COLUMNS = [n for n, t in RAW_SCHEMA if t == "string"]
+
+
+def _missing_sql() -> str:
+    parts = []
+    for name, dtype in RAW_SCHEMA:
+        cond = f"{name} IS NULL OR isnan({name})" if dtype == "double" else f"{name} IS NULL"
+        parts.append(f"SELECT '{name}' AS column_name, '{dtype}' AS data_type, count(*) FILTER (WHERE {cond}) AS missing_rows, "
+                     f"count(*) FILTER (WHERE {cond}) / count(*) AS missing_share FROM car_ads")
+    return ("WITH m AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+            "SELECT column_name, data_type, missing_rows, missing_share, "
+            "row_number() OVER (ORDER BY missing_share DESC, column_name)::INT AS rank FROM m")
+
+
+MISSING_VALUE_PROFILE_SQL = _missing_sql()
+
+CATEGORY_VALUE_COUNTS_SQL = _CLEAN + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS listings FROM clean WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in MODEL_CATEGORICAL_COLUMNS
+)
+
+DISTINCT_VALUE_COUNTS_SQL = "WITH " + _LATEST + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+    f"FROM latest"
+    for c in _TEXT_COLUMNS
+)
