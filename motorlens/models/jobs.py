@@ -28,7 +28,7 @@ from motorlens.session import scratch_path
 from motorlens.sources.sinks import input_fingerprint, stored_table, write_json_report, write_parquet
 from motorlens.sources.tables import read_price_requests, table_path
 
-PARALLEL_FITS = 4
+PARALLEL_FITS = 2
 
 
 def run_concurrently(tasks: list, workers: int = PARALLEL_FITS) -> list:

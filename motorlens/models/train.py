@@ -132,7 +132,7 @@ def linear_least_squares() -> LinearRegression:
 def forest_regressor(seed: int = 42, num_trees: int = 7) -> RandomForestRegressor:
     return RandomForestRegressor(labelCol="price_pln", featuresCol="features", numTrees=num_trees,
                                  featureSubsetStrategy="all", maxDepth=MAX_TREE_DEPTH, bootstrap=True, seed=seed,
-                                 maxBins=64, maxMemoryInMB=512)
+                                 maxBins=64)
 
 
 def boosted_regressor(seed: int = 42, num_trees: int = 500, max_depth: int = 6, step_size: float = 0.1) -> GBTRegressor:
@@ -150,7 +150,7 @@ def logistic(n_train: int, c: float = 1.0, max_iter: int = 1000) -> LogisticRegr
 def forest_classifier(seed: int = 42, num_trees: int = 400) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                   featureSubsetStrategy="sqrt", maxDepth=MAX_TREE_DEPTH, bootstrap=True, seed=seed,
-                                  maxBins=64, maxMemoryInMB=512)
+                                  maxBins=64)
 
 
 def boosted_classifier(seed: int = 42, num_trees: int = 500, max_depth: int = 6, step_size: float = 0.05,

@@ -9,11 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "motorlens") -> SparkSession:
-    """A session with the settings the jobs expect: UTC time zone, AQE on, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "motorlens",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings the jobs expect: UTC time zone, AQE on, no web UI.
+
+    In local mode the driver JVM is the only executor, so its memory bounds model training.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -11,6 +11,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("motorlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
