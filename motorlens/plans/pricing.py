@@ -55,6 +55,28 @@ def depreciation_curve(clean: DataFrame, key: str, top_n: int, max_age: float =
     )
 
 
+def price_index_by_month(clean: DataFrame, key: str, top_n: int, min_rows: int = 30) -> DataFrame:
+    """Median price per group and offer month as a percentage of the group's first kept month.
+
+    Only ads with a parsed offer date count: undated ads take the fallback offer year, which
+    would otherwise form a month of its own. Groups are the ``top_n`` keys by clean listings;
+    a month is kept when its group has at least ``min_rows`` listings in it.
+    """
+    top = top_keys(clean, key, top_n).select(key)
+    rows = (clean.filter(F.col("offer_publication_date").isNotNull())
+            .join(F.broadcast(top), key, "left_semi")
+            .withColumn("offer_month_start", F.trunc("offer_publication_date", "month")))
+    monthly = rows.groupBy(key, "offer_month_start").agg(
+        F.count(F.lit(1)).alias("listings"), median("price_pln").alias("median_price_pln")
+    ).filter(F.col("listings") >= F.lit(int(min_rows)))
+    w = Window.partitionBy(key).orderBy("offer_month_start")
+    monthly = monthly.withColumn("baseline_price", F.first("median_price_pln").over(w))
+    return monthly.filter(F.col("baseline_price") > 0).select(
+        key, "offer_month_start", F.col("listings").cast("bigint"), "median_price_pln", "baseline_price",
+        (F.lit(100.0) * F.col("median_price_pln") / F.col("baseline_price")).alias("price_index"),
+    )
+
+
 def premium_vs_most_common(clean: DataFrame, key: str, min_rows: int = 40) -> DataFrame:
     """Median per kept group against the kept group with most rows (ties by key)."""
     groups = group_medians(clean, key, min_rows=min_rows)
@@ -108,6 +130,11 @@ def depreciation_by_type(spark: SparkSession, data_dir: str, top_n: int = 6) ->
     return depreciation_curve(clean_listings_frame(spark, data_dir), "vehicle_type", top_n, pick_after_filter=True)
 
 
+def brand_price_index(spark: SparkSession, data_dir: str, top_n: int = 10, min_rows: int = 30) -> DataFrame:
+    """Monthly price index of the major brands: each offer month's median against the brand's first month."""
+    return price_index_by_month(clean_listings_frame(spark, data_dir), "brand", top_n, min_rows)
+
+
 def first_owner_premium(spark: SparkSession, data_dir: str, year: int = 2018, min_rows: int = 30, top_n: int = 15) -> DataFrame:
     """For one production year: first-owner median against other cars' median, per brand."""
     clean = clean_listings_frame(spark, data_dir).filter(F.col("production_year") == F.lit(int(year)))
@@ -412,6 +439,16 @@ CORRELATION_MATRIX_SQL = _corr_sql()
 DEPRECIATION_BY_BRAND_SQL = _depreciation_sql("brand", 10, False)
 DEPRECIATION_BY_TYPE_SQL = _depreciation_sql("vehicle_type", 6, True)
 
+BRAND_PRICE_INDEX_SQL = _CLEAN + """,
+top AS (SELECT brand FROM clean GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10),
+m AS (SELECT brand, date_trunc('month', offer_publication_date)::DATE AS offer_month_start, count(*) AS listings,
+             median(price_pln) AS median_price_pln
+      FROM clean WHERE offer_publication_date IS NOT NULL AND brand IN (SELECT brand FROM top)
+      GROUP BY 1, 2 HAVING count(*) >= 30),
+b AS (SELECT *, first_value(median_price_pln) OVER (PARTITION BY brand ORDER BY offer_month_start) AS baseline_price FROM m)
+SELECT brand, offer_month_start, listings, median_price_pln, baseline_price, 100 * median_price_pln / baseline_price AS price_index
+FROM b WHERE baseline_price > 0"""
+
 FIRST_OWNER_PREMIUM_SQL = _CLEAN + """,
 y AS (SELECT brand, count(*) AS listings,
              median(price_pln) FILTER (WHERE is_first_owner = 1) AS median_first_owner,
@@ -423,13 +460,20 @@ SELECT row_number() OVER (ORDER BY listings DESC, premium_pct DESC, brand)::INT
        median_first_owner, median_other, premium_pct
 FROM k ORDER BY listings DESC, premium_pct DESC, brand LIMIT 15"""
 
-COLOUR_PREMIUM_SQL = _CLEAN + """,
-seg AS (SELECT * FROM clean WHERE lower(brand) = 'volkswagen' AND production_year = 2020),
+def colour_premium_sql(brand: str, year: int, min_rows: int) -> str:
+    """Reference SQL of :func:`colour_premium` for one brand, year and minimum colour size."""
+    quoted = brand.lower().replace("'", "''")
+    return _CLEAN + f""",
+seg AS (SELECT * FROM clean WHERE lower(brand) = '{quoted}' AND production_year = {int(year)}),
 sm AS (SELECT median(price_pln) AS segment_median FROM seg),
-c AS (SELECT colour, count(*) AS listings, median(price_pln) AS median_price_pln FROM seg GROUP BY 1 HAVING count(*) >= 20)
+c AS (SELECT colour, count(*) AS listings, median(price_pln) AS median_price_pln FROM seg GROUP BY 1
+      HAVING count(*) >= {int(min_rows)})
 SELECT colour, listings, median_price_pln, segment_median, 100 * (median_price_pln / segment_median - 1) AS premium_pct_vs_brand
 FROM c, sm WHERE segment_median > 0"""
 
+
+COLOUR_PREMIUM_SQL = colour_premium_sql("volkswagen", 2020, 20)
+
 DRIVE_PREMIUM_SQL = _premium_sql("drive", 40)
 TRANSMISSION_PREMIUM_SQL = _premium_sql("transmission", 40)
 

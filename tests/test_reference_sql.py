@@ -4,7 +4,7 @@ import pytest
 
 from motorlens.models import jobs as models
 from motorlens.plans import cleaning, evaluation, pricing, profiling, requests, steps
-from tests.compare import assert_same, data_dir
+from tests.compare import assert_same, data_dir, duck
 
 CASES = [
     ("latest_ads", lambda s, d: cleaning.latest_ads(cleaning.read_car_ads(s, d)), cleaning.LATEST_ADS_QUERY_SQL, ["listing_id"]),
@@ -28,6 +28,7 @@ CASES = [
     ("correlation_matrix", pricing.correlation_matrix, pricing.CORRELATION_MATRIX_SQL, ["col_a", "col_b"]),
     ("depreciation_by_brand", pricing.depreciation_by_brand, pricing.DEPRECIATION_BY_BRAND_SQL, ["brand", "vehicle_age"]),
     ("depreciation_by_type", pricing.depreciation_by_type, pricing.DEPRECIATION_BY_TYPE_SQL, ["vehicle_type", "vehicle_age"]),
+    ("brand_price_index", pricing.brand_price_index, pricing.BRAND_PRICE_INDEX_SQL, ["brand", "offer_month_start"]),
     ("first_owner_premium", pricing.first_owner_premium, pricing.FIRST_OWNER_PREMIUM_SQL, ["brand"]),
     ("colour_premium", pricing.colour_premium, pricing.COLOUR_PREMIUM_SQL, ["colour"]),
     ("drive_premium", pricing.drive_premium, pricing.DRIVE_PREMIUM_SQL, ["drive"]),
@@ -64,3 +65,15 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, query, sql, keys):
     folder = data_dir(scale)
     assert_same(query(spark, folder), sql, folder, keys=keys, rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_colour_premium_on_a_listed_brand(spark, data_root, scale):
+    """The colour premium of the brand most listed in 2020, named in mixed case to test the match."""
+    folder = data_dir(scale)
+    brand = duck("SELECT brand FROM car_ads WHERE production_year = 2020 AND brand IS NOT NULL "
+                 "GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1", folder)["brand"][0]
+    asked = brand.swapcase()
+    got = pricing.colour_premium(spark, folder, brand=asked, year=2020, min_rows=10)
+    assert got.count() > 0
+    assert_same(got, pricing.colour_premium_sql(asked, 2020, 10), folder, keys=["colour"], rel=1e-9, abs_tol=1e-9)
