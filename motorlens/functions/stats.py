@@ -81,14 +81,3 @@ def box_stats(df: DataFrame, key: str, value: str, accuracy: int | None = None)
         key, "listings", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint").alias("outliers"),
     )
-
-
-def pearson(a: str | Column, b: str | Column) -> Column:
-    """Pearson correlation over rows where both are non-NULL; NULL for a constant column or < 2 rows."""
-    x, y = col_of(a), col_of(b)
-    sxy = F.regr_sxy(y, x)
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    denom = F.sqrt(sxx * syy)
-    r = F.when((F.regr_count(y, x) >= 2) & (denom > 0), sxy / denom)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))

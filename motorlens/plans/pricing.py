@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions.columns import transmission_label
-from motorlens.functions.stats import box_stats, median, pearson, rank_top
+from motorlens.functions.stats import box_stats, median, rank_top
 from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
 from motorlens.plans.cleaning import clean_listings_frame
 
@@ -260,19 +260,40 @@ def box_stats_top_brands(spark: SparkSession, data_dir: str, n: int = 15) -> Dat
 
 
 def correlation_table(clean: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows, in one pass."""
+    """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows, in one pass.
+
+    Each row becomes one (pair, x, y) row per unordered pair, and an aggregate keyed by pair
+    takes the co-moments: it combines map-side to one row per pair and task, and stays small
+    enough for whole-stage code generation (one wide aggregate of every pair's moments does not).
+    r is NULL for a constant column or fewer than two complete rows.
+    """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}|{b}"))
-    wide = clean.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{a}|{b}" if i <= j else f"{b}|{a}"
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{key}`").alias("r")))
-    return wide.select(F.inline(F.array(*pairs)))
+    pairs = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for i, a in enumerate(cols) for b in cols[i:]
+    ]
+    complete = F.col("x").isNotNull() & F.col("y").isNotNull()
+    moments = clean.select(F.inline(F.array(*pairs))).groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("_n"), F.regr_sxx("y", "x").alias("_sxx"),
+        F.regr_syy("y", "x").alias("_syy"), F.regr_sxy("y", "x").alias("_sxy"),
+        F.min(F.when(complete, F.col("x"))).alias("_x0"), F.max(F.when(complete, F.col("x"))).alias("_x1"),
+        F.min(F.when(complete, F.col("y"))).alias("_y0"), F.max(F.when(complete, F.col("y"))).alias("_y1"),
+    )
+    # A constant side is told by its exact min = max, not by a centred sum of squares that merged
+    # partial moments can leave a rounding error above zero.
+    varies = (F.col("_x0") < F.col("_x1")) & (F.col("_y0") < F.col("_y1"))
+    den = F.sqrt(F.col("_sxx") * F.col("_syy"))
+    # The clamp stays inside the condition: greatest/least skip NULLs and would turn "no r" into -1.
+    r = F.when(
+        (F.col("_n") >= 2) & varies & (den > 0),
+        F.least(F.greatest(F.col("_sxy") / den, F.lit(-1.0)), F.lit(1.0)),
+    )
+    per_pair = moments.select("col_a", "col_b", r.alias("r"))
+    same = F.col("col_a") == F.col("col_b")
+    both = F.when(same, F.array(F.struct("col_a", "col_b", "r"))).otherwise(
+        F.array(F.struct("col_a", "col_b", "r"), F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"))
+    )
+    return per_pair.select(F.inline(both))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

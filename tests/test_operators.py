@@ -15,7 +15,7 @@ from motorlens.models.prepare import split_stratified
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names
 from motorlens.plans.evaluation import roc_auc_table, roc_curve_table
-from motorlens.plans.pricing import quantile_tiers, sample_listings
+from motorlens.plans.pricing import correlation_table, quantile_tiers, sample_listings
 
 
 def test_tag_list_literals(spark):
@@ -174,3 +174,35 @@ def test_plans_hold_no_python_udf(spark):
     df = spark.createDataFrame([(1, "['a']", "1/2/2020", "Manual")], "listing_id bigint, f string, d string, t string")
     plan = df.select(parse_tag_list("f"), parse_day_month_year("d"), transmission_label("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_correlation_table_pairwise_complete(spark):
+    """Every ordered pair over rows where both are set; NULL for a constant column or one complete row."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(40):
+        a = rng.uniform(-5, 5) if i % 7 else None
+        b = (2 * a + rng.uniform(-1, 1)) if a is not None and i % 5 else rng.uniform(0, 3)
+        c = 4.0
+        d = float(i) if i == 3 or i == 11 else None
+        rows.append((a, b, c, d))
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in correlation_table(df, ("a", "b", "c", "d")).collect()}
+    assert len(got) == 16
+    cols = "abcd"
+    for (i, x), (j, y) in itertools.product(enumerate(cols), repeat=2):
+        pts = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+        want = None
+        if len(pts) >= 2:
+            xs, ys = np.array(pts).T
+            sx, sy = xs - xs.mean(), ys - ys.mean()
+            den = math.sqrt((sx * sx).sum() * (sy * sy).sum())
+            want = float((sx * sy).sum() / den) if den > 0 else None
+        if want is None:
+            assert got[(x, y)] is None, (x, y)
+        else:
+            assert got[(x, y)] == pytest.approx(want, rel=1e-9, abs=1e-12), (x, y)
+            assert got[(x, y)] == got[(y, x)]
+    # c is constant; d has exactly two complete rows, so its pairs are +-1.
+    assert got[("c", "c")] is None and got[("c", "d")] is None
+    assert got[("d", "d")] == pytest.approx(1.0) and abs(got[("a", "d")]) == pytest.approx(1.0)
