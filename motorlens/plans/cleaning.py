@@ -17,13 +17,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motorlens.config import DEFAULT_CLEANING, RAW_COLUMNS, CleaningParams
 from motorlens.operators import cleaning as ops
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
 from motorlens.session import scratch_path
-from motorlens.sources.sinks import input_fingerprint, stored_table, write_json_report, write_parquet
+from motorlens.sources.sinks import input_fingerprint, stored_output, write_json_report, write_parquet
 from motorlens.sources.tables import read_car_ads, require_columns, table_path
 
 CLEAN_BASE_COLUMNS = (
@@ -146,20 +147,22 @@ def build_clean_listings(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANI
     return clean_from_survivors(survivors, vocab, params), vocab, prepared
 
 
-def clean_listings_frame(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """The clean listings of the ads feed in ``data_dir``.
+def clean_run_folder(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> str:
+    """Output folder of one run of the clean job over the ads feed in ``data_dir``.
 
-    Built once per input and session and stored as a Parquet table in the shared folder; later
-    calls with unchanged input files read that table, like jobs that start from a written
-    clean table.
+    The run (clean table and its processing summary, see :func:`run_clean_listings`) happens once
+    per input and session under the shared folder; later calls with unchanged input files return
+    the same folder, like jobs that start from a written clean table.
     """
     key = (input_fingerprint(spark, table_path(data_dir, "car_ads")), params)
+    return stored_output(
+        spark, "clean-run", key, lambda out: run_clean_listings(spark, read_car_ads(spark, data_dir), out, params)
+    )
 
-    def build() -> DataFrame:
-        work = scratch_path(spark, "clean-work")
-        return build_clean_listings(read_car_ads(spark, data_dir), params, work_path=work)[0]
 
-    return stored_table(spark, "clean", key, build)
+def clean_listings_frame(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """The clean listings of the ads feed in ``data_dir``, read from the written table."""
+    return spark.read.parquet(f"{clean_run_folder(spark, data_dir, params)}/clean_listings")
 
 
 def strict_clean_from_raw(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, work_path: str | None = None) -> DataFrame:
@@ -181,6 +184,18 @@ def strict_clean_from_raw(raw: DataFrame, params: CleaningParams = DEFAULT_CLEAN
     return df.select(*STRICT_BASE_COLUMNS, *vocab.flag_columns)
 
 
+# Schema of the processing summary, so the JSON report reads back with its written types.
+PROCESSING_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("input_rows", T.LongType()),
+    T.StructField("deduplicated_rows", T.LongType()),
+    T.StructField("output_rows", T.LongType()),
+    T.StructField("currency_rate_eur_to_pln", T.DoubleType()),
+    T.StructField("top_features", T.ArrayType(T.StringType())),
+    T.StructField("outlier_rules", T.StructType([T.StructField("price_cap", T.DoubleType())])),
+    T.StructField("missing_after_processing", T.MapType(T.StringType(), T.LongType())),
+])
+
+
 def processing_summary_frame(raw: DataFrame, latest: DataFrame, clean: DataFrame, vocab: Vocabulary,
                              prepared: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
     """One-row run report: rows in and out, rate, tags, price cap and NULLs per output column."""
@@ -235,13 +250,14 @@ def latest_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = run_clean_listings(spark, read_car_ads(spark, data_dir), scratch_path(spark, "clean"))
-    return clean
+    """The clean table written by this session's clean run over ``data_dir``."""
+    return clean_listings_frame(spark, data_dir)
 
 
 def processing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, summary = run_clean_listings(spark, read_car_ads(spark, data_dir), scratch_path(spark, "clean"))
-    return summary
+    """The run report written next to the clean table by the same run."""
+    folder = clean_run_folder(spark, data_dir)
+    return spark.read.schema(PROCESSING_SUMMARY_SCHEMA).json(f"{folder}/processing_summary")
 
 
 def clean_listings_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:

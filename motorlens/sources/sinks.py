@@ -65,11 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _STORED: dict[tuple, str] = {}
 
 
-def stored_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
-    """A table built once per session and key, written under the shared folder and read back.
+def stored_output(spark: SparkSession, name: str, key: tuple, produce) -> str:
+    """A folder under the shared folder filled once per session and key by ``produce(folder)``.
 
-    ``build`` returns the DataFrame to store; later calls with the same key read the written
-    table. Keys include a fingerprint of the input files, so changed inputs rebuild it.
+    Later calls with the same key return the same folder while it exists. Keys include a
+    fingerprint of the input files, so changed inputs produce a new folder.
     """
     from motorlens.session import scratch_path
 
@@ -77,6 +77,15 @@ def stored_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame
     path = _STORED.get(full_key)
     if path is None or not path_exists(spark, path):
         path = scratch_path(spark, name)
-        build().write.mode("overwrite").parquet(path)
+        produce(path)
         _STORED[full_key] = path
+    return path
+
+
+def stored_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
+    """A table built once per session and key, written under the shared folder and read back.
+
+    ``build`` returns the DataFrame to store; later calls with the same key read the written table.
+    """
+    path = stored_output(spark, name, key, lambda out: build().write.mode("overwrite").parquet(out))
     return spark.read.parquet(path)
