@@ -24,7 +24,7 @@ from motorlens.operators import cleaning as ops
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
 from motorlens.session import scratch_path
-from motorlens.sources.sinks import input_fingerprint, stored_output, write_json_report, write_parquet
+from motorlens.sources.sinks import input_fingerprint, stored_output, stored_table, write_json_report, write_parquet
 from motorlens.sources.tables import read_car_ads, require_columns, table_path
 
 CLEAN_BASE_COLUMNS = (
@@ -242,11 +242,18 @@ def run_clean_listings_strict(spark: SparkSession, raw: DataFrame, output_path:
 # ---- Jobs over a data folder, one per published table ------------------------------------------
 
 
+def latest_ads_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated (bronze) table of the ads feed in ``data_dir``.
+
+    Written once per input and session under the shared folder and read back, so the single-step
+    jobs below start from it instead of each repeating the deduplication shuffle.
+    """
+    key = input_fingerprint(spark, table_path(data_dir, "car_ads"))
+    return stored_table(spark, "latest-ads", key, lambda: latest_ads(read_car_ads(spark, data_dir)))
+
+
 def latest_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated bronze table: written under the shared folder and read back."""
-    out = scratch_path(spark, "latest-ads")
-    latest_ads(read_car_ads(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return latest_ads_frame(spark, data_dir)
 
 
 def clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
