@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,12 +29,17 @@ def kmeans_tiers(medians: DataFrame, value: str = "median_price_pln", k: int = 3
     if distinct < k:
         return spark.createDataFrame([], TIERS_SCHEMA)
     feats = VectorAssembler(inputCols=[value], outputCol="features").transform(medians).cache()
-    best, best_cost = None, None
-    for i in range(restarts):
+    feats.count()  # fill the cache once, before the concurrent fits read it
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=100, tol=0.0, featuresCol="features").fit(feats)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+        return model.summary.trainingCost, i, model
+
+    # The restarts are independent small fits; they run as concurrent Spark jobs. The lowest
+    # cost wins, ties to the earliest restart, so the choice does not depend on finishing order.
+    with ThreadPoolExecutor(max_workers=max(1, min(restarts, 8))) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = best.transform(feats).select("brand", "listings", value, F.col("prediction").alias("_cluster"))
     feats.unpersist()
     order = assigned.groupBy("_cluster").agg(median(value).alias("_m"))
