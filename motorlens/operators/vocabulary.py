@@ -1,8 +1,8 @@
 """Learned vocabularies: the most frequent values of several columns, found in one pass.
 
 The statistic is one aggregation over (column, value) pairs, combined map-side, so a hot value
-is pre-counted in every task before the shuffle. The ranking window then runs over distinct
-values only. Results are bounded by the requested counts and may be collected.
+is pre-counted in every task before the shuffle. The ranking then runs over distinct values only,
+split by hash buckets of values. Results are bounded by the requested counts and may be collected.
 """
 
 from __future__ import annotations
@@ -38,15 +38,26 @@ def value_counts_long(df: DataFrame, columns: Mapping[str, str | None] | list[st
     )
 
 
-def top_values(counts: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Per column, the ``limits[column]`` values with most rows, ties by value in code-point order."""
+def top_values(counts: DataFrame, limits: Mapping[str, int], buckets: int = 64) -> DataFrame:
+    """Per column, the ``limits[column]`` values with most rows, ties by value in code-point order.
+
+    Exact in two phases, so no task sorts every distinct value of a column: first the top n inside
+    each of ``buckets`` hash buckets of values, then the top n of those, at most buckets x n rows
+    per column. A value in a column's top n is in its bucket's top n, since the order is total.
+    """
     limit_map = F.create_map(*[x for c, n in limits.items() for x in (F.lit(c), F.lit(int(n)))])
-    w = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
-    return (
+    n = F.element_at(limit_map, F.col("column_name"))
+    order = (F.desc("rows"), F.asc("value"))
+    in_bucket = Window.partitionBy("column_name", "_bucket").orderBy(*order)
+    candidates = (
         counts.filter(F.col("column_name").isin(list(limits)))
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.element_at(limit_map, F.col("column_name")))
+        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(int(buckets))))
+        .withColumn("_r", F.row_number().over(in_bucket))
+        .filter(F.col("_r") <= n)
+        .drop("_bucket", "_r")
     )
+    w = Window.partitionBy("column_name").orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
 def tag_flag_names(top_tags: DataFrame) -> DataFrame:

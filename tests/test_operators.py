@@ -13,7 +13,7 @@ from motorlens.functions.columns import parse_day_month_year, parse_tag_list, tr
 from motorlens.functions.stats import box_stats
 from motorlens.models.prepare import split_stratified
 from motorlens.operators.dedup import latest_copies
-from motorlens.operators.vocabulary import tag_flag_names
+from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
 from motorlens.plans.evaluation import roc_auc_table, roc_curve_table
 from motorlens.plans.pricing import correlation_table, quantile_tiers, sample_listings
 
@@ -206,3 +206,29 @@ def test_correlation_table_pairwise_complete(spark):
     # c is constant; d has exactly two complete rows, so its pairs are +-1.
     assert got[("c", "c")] is None and got[("c", "d")] is None
     assert got[("d", "d")] == pytest.approx(1.0) and abs(got[("a", "d")]) == pytest.approx(1.0)
+
+
+def test_top_values_match_brute_force(spark):
+    """Most frequent values per column, ties by code-point order, across few hash buckets."""
+    rng = random.Random(11)
+    pool = ["", "a", "b", "B", "é", "Ł", "z", "aa", "ab", "10", "9"] + [f"v{i}" for i in range(40)]
+    rows = []
+    for i in range(600):
+        hot = "hot" if i % 3 == 0 else rng.choice(pool)
+        rows.append((hot, rng.choice(pool) if i % 11 else None, [rng.choice(pool[:6]) for _ in range(i % 4)]))
+    df = spark.createDataFrame(rows, "x string, y string, tags array<string>")
+    limits = {"x": 7, "y": 12, "tags": 3}
+    counts = value_counts_long(df, ["x", "y"], array_columns=("tags",))
+    got = {}
+    for r in top_values(counts, limits, buckets=3).collect():
+        got.setdefault(r["column_name"], []).append((r["rank"], r["value"], r["rows"]))
+    for col, n in limits.items():
+        idx = {"x": 0, "y": 1}.get(col)
+        values = [v for row in rows for v in (row[2] if idx is None else [row[idx]]) if v is not None]
+        tally = {}
+        for v in values:
+            tally[v] = tally.get(v, 0) + 1
+        # Python compares str by code point, the order the ties are broken in.
+        want = sorted(tally.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        assert sorted(got[col]) == [(i + 1, v, c) for i, (v, c) in enumerate(want)], col
+
