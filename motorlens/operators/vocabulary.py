@@ -60,9 +60,12 @@ def top_values(counts: DataFrame, limits: Mapping[str, int], buckets: int = 64)
     return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
-def tag_flag_names(top_tags: DataFrame) -> DataFrame:
-    """Adds ``flag_column``: 'feat_' plus the tag's slug, with '_2', '_3' for repeated slugs in rank order."""
-    w = Window.partitionBy("_slug").orderBy("rank")
+def tag_flag_names(top_tags: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``flag_column``: 'feat_' plus the tag's slug, with '_2', '_3' for repeated slugs in rank order.
+
+    ``within`` names columns that split the table into independent vocabularies.
+    """
+    w = Window.partitionBy(*within, "_slug").orderBy("rank")
     return (
         top_tags.withColumn("_slug", tag_slug("tag"))
         .withColumn("_n", F.row_number().over(w))

@@ -89,22 +89,18 @@ def learn_vocabulary(prepared: DataFrame, params: CleaningParams = DEFAULT_CLEAN
     caps = {src: n for src, _, n in params.category_caps}
     counts = value_counts_long(prepared, list(caps), array_columns=("features_list",))
     ranked = top_values(counts, {**caps, "features_list": params.top_tags})
-    tag_rows = tag_flag_names(
-        ranked.filter(F.col("column_name") == "features_list")
-        .select("rank", F.col("value").alias("tag"), F.col("rows").alias("occurrences"))
-    )
-    cat_rows = ranked.filter(F.col("column_name") != "features_list").select(
-        "column_name", "value", "rank", F.lit(None).cast("string").alias("flag_column")
-    )
-    both = cat_rows.unionByName(
-        tag_rows.select(F.lit("features_list").alias("column_name"), F.col("tag").alias("value"), "rank", "flag_column")
+    # One ranked table, one collect: flag names are numbered within each column's vocabulary and
+    # only the tags' names are used.
+    named = tag_flag_names(
+        ranked.select("column_name", "rank", F.col("value").alias("tag"), F.col("rows").alias("occurrences")),
+        within=("column_name",),
     )
     vocab = Vocabulary(kept={src: [] for src in caps})
-    for r in sorted(both.collect(), key=lambda r: (r["column_name"], r["rank"])):
+    for r in sorted(named.collect(), key=lambda r: (r["column_name"], r["rank"])):
         if r["column_name"] == "features_list":
-            vocab.tags.append((r["value"], r["flag_column"]))
+            vocab.tags.append((r["tag"], r["flag_column"]))
         else:
-            vocab.kept[r["column_name"]].append(r["value"])
+            vocab.kept[r["column_name"]].append(r["tag"])
     return vocab
 
 
