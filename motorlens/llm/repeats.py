@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.llm.words import Words, find_words, hash_runs, hash_words, lists, mix, ranges, run_starts, slices, without
-from motorlens.session import scratch_path
-from motorlens.sources.sinks import write_parquet
 from motorlens.sources.tables import read_table
 
 ANCHOR = 3
@@ -118,7 +116,6 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
     shared = anchors.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("anchor")
     by_document = anchors.join(shared, "anchor").groupBy("rank").agg(F.collect_set("anchor").alias("anchors"))
     paths = ranked.join(by_document, "rank").mapInArrow(_shared_paths(span), "path long, rank long, edges array<long>")
-    paths = write_parquet(paths, scratch_path(documents.sparkSession, "paths"))
 
     classes = paths.groupBy("path").agg(F.min("rank").alias("first_rank"), F.first("edges").alias("edges"))
     edges = classes.select("path", "first_rank", F.posexplode("edges").alias("place", "edge"))
