@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found in a De Bruijn graph of their words.
 
-Every run of 13 words is an edge of the graph. Of the words in a run, the three in a row with the smallest hash
-are its anchor. Edges that follow each other and share an anchor form a path without branches, which is handled as
-one row. Only paths whose anchor occurs in two documents or more go on; equal paths become one row with the first
-document that holds them, and just the edges of these rows are compared one by one. What counts as repeated
-goes back to the source documents and is applied to the words there.
+Every run of 13 words is an edge of the graph. Of the words in a run, the three in a row with the smallest hash are
+its anchor, and the edges in a row that share an anchor are one path. Only anchors that several documents hold
+go on. Where all of them have the same path around an anchor, the graph does not branch there, and the path is handled
+as one row. Where paths differ, at the ends of passages and around edits, the edges are compared one by one. What
+counts as repeated goes back to the source documents and is applied to the words there.
 """
 
 from __future__ import annotations
@@ -13,60 +13,57 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm.words import Words, find_words, hash_runs, hash_words, lists, mix, ranges, run_starts, slices, without
+from motorlens.llm.words import Words, find_words, hash_runs, hash_words, mix, run_starts, slices, without
 from motorlens.sources.tables import read_table
 
 ANCHOR = 3
 
 
 def _paths(words: Words, span: int) -> dict[str, np.ndarray]:
-    """First edge, count of edges, text, anchor and hash of every path, and the hashes of all edges."""
+    """Count of edges, text, anchor and hash of every path, and the first words and hashes of all edges."""
     hashes = hash_words(words)
-    edges, small = hash_runs(hashes, span), hash_runs(mix(hashes), ANCHOR)
+    small = hash_runs(mix(hashes), ANCHOR)
     width, have = span - ANCHOR + 1, 1
     while have < width:  # the least of ever more neighbours
         step = min(have, width - have)
         small, have = np.minimum(small[:-step], small[step:]), have + step
-    real = np.flatnonzero(run_starts(words, span)) if len(edges) else np.empty(0, np.int64)
-    anchor, text = small[real], words.text_of[real]
-    new = np.ones(len(real), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-    begin = np.flatnonzero(new)
-    since = np.arange(len(real)) - np.repeat(begin, np.diff(np.append(begin, len(real))))
-    begin = np.flatnonzero(since % width == 0)
-    size = np.diff(np.append(begin, len(real)))
-    first, last = edges[real[begin]], edges[real[begin] + size - 1]  # the words of the two cover the path
-    return {"start": real[begin], "size": size, "text": text[begin], "anchor": anchor[begin], "path": mix(first + mix(last + size.astype(np.uint64))), "edges": edges}
+    at = np.flatnonzero(run_starts(words, span)) if len(words.starts) >= span else np.empty(0, np.int64)
+    anchor, text, edges = small[at], words.text_of[at], hash_runs(hashes, span)[at]
+    first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))[: len(at)])
+    path = np.add.reduceat(mix(edges), first) if len(first) else edges
+    return {"size": np.diff(np.append(first, len(at))), "text": text[first], "anchor": anchor[first], "path": path, "at": at, "edges": edges}
+
+
+def _listed(batch: pa.RecordBatch, name: str, values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which values are in the list that the batch has for their text."""
+    lists = batch.column(name)
+    owner = np.repeat(np.arange(batch.num_rows), pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False)).astype(np.uint64)
+    return np.isin(mix(values + mix(text.astype(np.uint64))), mix(lists.flatten().to_numpy().view(np.uint64) + mix(owner)))
 
 
 def _anchors(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             p = _paths(find_words(batch.column("text")), span)
-            new = np.ones(len(p["text"]), bool)
-            new[1:] = (p["anchor"][1:] != p["anchor"][:-1]) | (p["text"][1:] != p["text"][:-1])
-            rank = batch.column("rank").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(p["anchor"][new].view(np.int64)), pa.array(rank[p["text"][new]])], ["anchor", "rank"])
+            rank = batch.column("rank").to_numpy()[p["text"]]
+            path = p["path"] >> np.uint64(24)  # enough to tell the paths around one anchor
+            yield pa.RecordBatch.from_arrays([pa.array(p["anchor"].view(np.int64)), pa.array(path.view(np.int64)), pa.array(rank)], ["anchor", "path", "rank"])
 
     return run
 
 
-def _shared_paths(span: int):
+def _branching_edges(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             p = _paths(find_words(batch.column("text")), span)
-            listed = batch.column("anchors")
-            owner = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy(zero_copy_only=False)).astype(np.uint64)
-            wanted = mix(listed.flatten().to_numpy().view(np.uint64) + mix(owner))
-            keep = np.isin(mix(p["anchor"] + mix(p["text"].astype(np.uint64))), wanted)
-            start, size, text = (p[k][keep] for k in ("start", "size", "text"))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(p["path"][keep].view(np.int64)), pa.array(batch.column("rank").to_numpy()[text]),
-                lists(p["edges"][ranges(start, size)].view(np.int64), size, pa.int64()),
-            ], ["path", "rank", "edges"])
+            keep = _listed(batch, "anchors", p["anchor"], p["text"])
+            rank = batch.column("rank").to_numpy()[np.repeat(p["text"], p["size"])]
+            keep = np.repeat(keep, p["size"])
+            yield pa.RecordBatch.from_arrays([pa.array(p["edges"][keep].view(np.int64)), pa.array(rank[keep])], ["edge", "rank"])
 
     return run
 
@@ -76,18 +73,10 @@ def _remove(span: int, names: list[str]):
         for batch in slices(batches):
             words = find_words(batch.column("text"))
             removed = np.zeros(len(words.starts), bool)
-            listed = batch.column("repeated")
-            if len(known := listed.flatten()):
+            if len(batch.column("anchors").flatten()) or len(batch.column("edges").flatten()):
                 p = _paths(words, span)
-                owner = np.repeat(np.arange(batch.num_rows), pa.compute.fill_null(listed.value_lengths(), 0).to_numpy(zero_copy_only=False)).astype(np.uint64)
-                key = mix(known.field("path").to_numpy().view(np.uint64) + mix(owner))
-                order = np.argsort(key)
-                key, mask = key[order], known.field("mask").to_numpy()[order]
-                own = mix(p["path"] + mix(p["text"].astype(np.uint64)))
-                at = np.minimum(np.searchsorted(key, own), len(key) - 1)
-                found = np.flatnonzero(key[at] == own)
-                start, size, mask = p["start"][found], p["size"][found], mask[at[found]]
-                gone = ranges(start, size)[(np.repeat(mask, size) >> ranges(np.zeros_like(size), size)) & 1 == 1]
+                gone = np.repeat(_listed(batch, "anchors", p["anchor"], p["text"]), p["size"])
+                gone = p["at"][gone | _listed(batch, "edges", p["edges"], np.repeat(p["text"], p["size"]))]
                 change = np.zeros(len(removed) + 1, np.int64)
                 change[gone] += 1
                 change[gone + span] -= 1
@@ -110,23 +99,18 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
 
     Words are compared by 64-bit hashes of whole passages.
     """
-    documents = documents.drop("n_words", "n_removed", "rank", "anchors", "repeated")
+    documents = documents.drop("n_words", "n_removed", "rank", "anchors", "edges")
     ranked = documents.withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    anchors = ranked.select("rank", "text").mapInArrow(_anchors(span), "anchor long, rank long")
-    shared = anchors.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("anchor")
-    by_document = anchors.join(shared, "anchor").groupBy("rank").agg(F.collect_set("anchor").alias("anchors"))
-    paths = ranked.join(by_document, "rank").mapInArrow(_shared_paths(span), "path long, rank long, edges array<long>")
-
-    classes = paths.groupBy("path").agg(F.min("rank").alias("first_rank"), F.first("edges").alias("edges"))
-    edges = classes.select("path", "first_rank", F.posexplode("edges").alias("place", "edge"))
-    earliest = edges.groupBy("edge").agg(F.min("first_rank").alias("earliest"))
-    own = edges.join(earliest, "edge").groupBy("path").agg(
-        F.min("first_rank").alias("first_rank"), F.bit_or(F.expr("if(earliest < first_rank, shiftleft(1L, place), 0L)")).alias("own_mask"))
-    repeated = (
-        paths.select("path", "rank").distinct().join(own, "path")
-        .select("rank", F.struct("path", F.when(F.col("rank") > F.col("first_rank"), F.lit(-1).cast("long")).otherwise(F.col("own_mask")).alias("mask")).alias("path"))
-        .where("path.mask != 0").groupBy("rank").agg(F.collect_list("path").alias("repeated"))
-    )
+    paths = ranked.select("rank", "text").mapInArrow(_anchors(span), "anchor long, path long, rank long")
+    shared = paths.groupBy("anchor").agg(F.min("rank").alias("first"), F.max("rank").alias("last"), (F.min("path") < F.max("path")).alias("branches")).where("first < last")
+    found = paths.select("anchor", "rank").join(shared.select("anchor", "first", "branches"), "anchor").where("branches or rank > first")
+    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col("branches") == x, F.col("anchor"))).alias(name) for name, x in (("anchors", False), ("branching", True))))
+
+    branching = found.where(F.size("branching") > 0).select("rank", F.col("branching").alias("anchors"))
+    edges = ranked.join(branching, "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
+    earliest = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge", "first")
+    again = edges.join(earliest, "edge").where("rank > first").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
+    repeated = found.select("rank", "anchors").join(again, "rank", "left")
     names = [*documents.columns, "n_words", "n_removed"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), "n_words long", "n_removed long"])
     return ranked.join(repeated, "rank", "left").mapInArrow(_remove(span, names), schema)
