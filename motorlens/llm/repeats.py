@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found in a De Bruijn graph of their words.
 
 Every run of 13 words is an edge of the graph. Of the words in a run, the three in a row with the smallest hash are
-its anchor, and the edges in a row that share an anchor are one path. Only anchors that several documents hold
-go on. Where all of them have the same path around an anchor, the graph does not branch there, and the path is handled
-as one row. Where paths differ, at the ends of passages and around edits, the edges are compared one by one. What
-counts as repeated goes back to the source documents and is applied to the words there.
+its anchor, and the edges in a row that share an anchor are one path, handled as one row. A path that an earlier
+document also holds is repeated as a whole. Where documents hold different paths around an anchor, the graph branches,
+at the ends of passages and around edits; there the edges of the first document with each path are compared one
+by one. What counts as repeated goes back to the source documents and is applied to the words there.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlens.llm.words import Words, find_words, hash_runs, hash_words, mix, run_starts, slices, without
@@ -45,13 +45,26 @@ def _listed(batch: pa.RecordBatch, name: str, values: np.ndarray, text: np.ndarr
     return np.isin(mix(values + mix(text.astype(np.uint64))), mix(lists.flatten().to_numpy().view(np.uint64) + mix(owner)))
 
 
-def _anchors(span: int):
+def _keys(p: dict[str, np.ndarray]) -> np.ndarray:
+    """A key for each path, made of its anchor and enough of its hash to tell the paths around one anchor."""
+    return p["anchor"] ^ (p["path"] & ~np.uint64(0xFFFFFF))
+
+
+def _sorted_paths(span: int, again: bool):
+    """The first row of each path in a slice of documents, or the keys of those that a slice repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 16 << 20):
             p = _paths(find_words(batch.column("text")), span)
-            rank = batch.column("rank").to_numpy()[p["text"]]
-            path = p["path"] >> np.uint64(24)  # enough to tell the paths around one anchor
-            yield pa.RecordBatch.from_arrays([pa.array(p["anchor"].view(np.int64)), pa.array(path.view(np.int64)), pa.array(rank)], ["anchor", "path", "rank"])
+            rank, key = batch.column("rank").to_numpy()[p["text"]], _keys(p)
+            order = np.lexsort((rank, key))
+            rank, key, anchor = rank[order], key[order], p["anchor"][order]
+            group = np.cumsum(np.append(False, key[1:] != key[:-1])[: len(key)])
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            if again:
+                later = np.flatnonzero(rank > rank[first][group])
+                yield pa.RecordBatch.from_arrays([pa.array(rank[later]), pa.array(key[later].view(np.int64))], ["rank", "key"])
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[first].view(np.int64)), pa.array(((key ^ anchor) >> np.uint64(24))[first].view(np.int64)), pa.array(rank[first])], ["anchor", "path", "rank"])
 
     return run
 
@@ -60,9 +73,8 @@ def _branching_edges(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             p = _paths(find_words(batch.column("text")), span)
-            keep = _listed(batch, "anchors", p["anchor"], p["text"])
+            keep = np.repeat(_listed(batch, "branching", _keys(p), p["text"]), p["size"])
             rank = batch.column("rank").to_numpy()[np.repeat(p["text"], p["size"])]
-            keep = np.repeat(keep, p["size"])
             yield pa.RecordBatch.from_arrays([pa.array(p["edges"][keep].view(np.int64)), pa.array(rank[keep])], ["edge", "rank"])
 
     return run
@@ -73,9 +85,9 @@ def _remove(span: int, names: list[str]):
         for batch in slices(batches):
             words = find_words(batch.column("text"))
             removed = np.zeros(len(words.starts), bool)
-            if len(batch.column("anchors").flatten()) or len(batch.column("edges").flatten()):
+            if len(batch.column("paths").flatten()) or len(batch.column("edges").flatten()):
                 p = _paths(words, span)
-                gone = np.repeat(_listed(batch, "anchors", p["anchor"], p["text"]), p["size"])
+                gone = np.repeat(_listed(batch, "paths", _keys(p), p["text"]), p["size"])
                 gone = p["at"][gone | _listed(batch, "edges", p["edges"], np.repeat(p["text"], p["size"]))]
                 change = np.zeros(len(removed) + 1, np.int64)
                 change[gone] += 1
@@ -99,18 +111,22 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
 
     Words are compared by 64-bit hashes of whole passages.
     """
-    documents = documents.drop("n_words", "n_removed", "rank", "anchors", "edges")
+    documents = documents.drop("n_words", "n_removed", "rank", "paths", "edges")
     ranked = documents.withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    paths = ranked.select("rank", "text").mapInArrow(_anchors(span), "anchor long, path long, rank long")
-    shared = paths.groupBy("anchor").agg(F.min("rank").alias("first"), F.max("rank").alias("last"), (F.min("path") < F.max("path")).alias("branches")).where("first < last")
-    found = paths.select("anchor", "rank").join(shared.select("anchor", "first", "branches"), "anchor").where("branches or rank > first")
-    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col("branches") == x, F.col("anchor"))).alias(name) for name, x in (("anchors", False), ("branching", True))))
-
-    branching = found.where(F.size("branching") > 0).select("rank", F.col("branching").alias("anchors"))
-    edges = ranked.join(branching, "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
+    texts = ranked.select("rank", "text")
+    around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "path")
+    held = texts.mapInArrow(_sorted_paths(span, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
+    held = held.withColumns({"branches": F.min("path").over(around) < F.max("path").over(around), "several": F.min("rank").over(around) < F.max("rank").over(around)}).where("several")
+    held = held.withColumn("first", F.min("rank").over(same)).where("branches or rank > first")
+    key = F.col("anchor").bitwiseXOR(F.shiftleft("path", 24))
+    again = texts.mapInArrow(_sorted_paths(span, True), "rank long, key long").select("rank", "key", F.lit(True).alias("again"))
+    found = held.select("rank", key.alias("key"), (F.col("rank") > F.col("first")).alias("again")).union(again)
+    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col("again") == x, F.col("key"))).alias(name) for name, x in (("paths", True), ("branching", False))))
+
+    edges = ranked.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
     earliest = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge", "first")
-    again = edges.join(earliest, "edge").where("rank > first").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
-    repeated = found.select("rank", "anchors").join(again, "rank", "left")
+    single = edges.join(earliest, "edge").where("rank > first").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
+    repeated = found.select("rank", "paths").join(single, "rank", "left")
     names = [*documents.columns, "n_words", "n_removed"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), "n_words long", "n_removed long"])
     return ranked.join(repeated, "rank", "left").mapInArrow(_remove(span, names), schema)
