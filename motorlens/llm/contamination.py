@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.llm.fm_index import FmIndex
-from motorlens.llm.words import ALNUM, Words, find_words, hash_words, lists, ranges, slices, without
+from motorlens.llm.words import ALNUM, Words, bound_batches, find_words, hash_words, lists, ranges, slices, without
 from motorlens.sources.tables import read_table
 
 MARKS = "n_words long, span_starts array<int>, span_ends array<int>, items array<string>"
@@ -134,6 +134,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     from pyspark.sql.pandas.types import to_arrow_schema
 
     spark = documents.sparkSession
+    bound_batches(spark)
     new = [x.split()[0] for x in MARKS.split(", ")]
     marked = documents.drop(*new).withColumns({
         "n_words": F.lit(0).cast("long"), "span_starts": F.array().cast("array<int>"), "span_ends": F.array().cast("array<int>"), "items": F.array().cast("array<string>"),

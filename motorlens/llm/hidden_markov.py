@@ -86,7 +86,7 @@ class Segments:
     def matrices(self) -> tuple[np.ndarray, np.ndarray]:
         """What each segment does to the state, scaled to a sum of 1, and the log10 of the scale."""
         states = len(self.move)
-        out, log = np.tile(np.eye(states), (len(self.size), 1, 1)), np.zeros(len(self.size))
+        out, log = np.tile(np.eye(states, dtype=self.move.dtype), (len(self.size), 1, 1)), np.zeros(len(self.size))
         for step in range(SEGMENT):
             n = self.active[step]
             now = (out[:n].reshape(-1, states) @ self.move).reshape(n, states, states) * self.chances(step)[:, None, :]
@@ -100,7 +100,7 @@ class Segments:
         states, texts = len(self.move), np.argsort(-self.rows, kind="stable")
         offset = (np.cumsum(self.rows) - self.rows)[texts]
         likelihood = np.zeros(len(texts))
-        before, after = np.empty((len(self.size), states)), np.full((len(self.size), states), 1.0)
+        before, after = (np.ones((len(self.size), states), self.move.dtype) for _ in range(2))
         state = np.tile(start, (len(texts), 1))
         running = np.searchsorted(-self.rows[texts], -np.arange(1, self.rows.max(initial=0) + 1), "right")
         for i, n in enumerate(running):
@@ -163,7 +163,7 @@ def train(texts: DataFrame, words, symbols: int, groups: int, states: int, round
     spark = texts.sparkSession
     for share in rounds:
         part = texts if share >= 1 else texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-        model = spark.sparkContext.broadcast((start, move, emit / emit.sum(axis=0)))
+        model = spark.sparkContext.broadcast(tuple(x.astype(np.float32) for x in (start, move, emit / emit.sum(axis=0))))  # enough for counts
         sums = part.mapInArrow(_expect(words, model, groups), ", ".join(["row long", *(f"{c} double" for c in columns)])).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
         total = np.zeros((symbols + states + 2, states))
         total[sums.column("row").to_numpy()] = np.stack([sums.column(c).to_numpy() for c in columns], axis=1)

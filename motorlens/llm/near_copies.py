@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.llm.components import connected_components
-from motorlens.llm.words import Words, find_words, hash_runs, hash_words, mix, ranges, run_starts, slices
+from motorlens.llm.words import Words, bound_batches, find_words, hash_runs, hash_words, mix, ranges, run_starts, slices
 from motorlens.session import scratch_path
 from motorlens.sources.sinks import write_parquet
 from motorlens.sources.tables import read_table
@@ -198,6 +198,7 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5
     each step. Clusters are cut for half the wanted similarity, so that links lead through texts in between.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     signatures = keyed.select("key", "text").mapInArrow(_sketch(size), "key long, signature binary").groupBy("key").agg(F.first("signature").alias("signature"))
     signatures = write_parquet(signatures, scratch_path(spark, "signatures"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorlens.llm.words import Words, find_words, hash_runs, hash_words, mix, run_starts, slices, without
+from motorlens.llm.words import Words, bound_batches, find_words, hash_runs, hash_words, mix, run_starts, slices, without
 from motorlens.sources.tables import read_table
 
 ANCHOR = 3
@@ -111,6 +111,7 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
 
     Words are compared by 64-bit hashes of whole passages.
     """
+    bound_batches(documents.sparkSession)
     documents = documents.drop("n_words", "n_removed", "rank", "paths", "edges")
     ranked = documents.withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
     texts = ranked.select("rank", "text")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 #: Bytes of words that white space separates.
 SPACED = np.ones(256, bool)
@@ -48,6 +49,16 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def bound_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Lets Spark send texts to Python in smaller batches than its usual 10,000 rows, of which tasks hold several at once.
+
+    A session that has a number of its own keeps it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(rows))
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that the ``text`` column of a slice holds at most ``limit`` bytes, or one longer text."""
     for batch in batches:
