@@ -42,7 +42,7 @@ def _tokens(texts: pa.Array, groups: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _count(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches, 4 << 20):
             token, group, _ = _tokens(batch.column("text"), groups)
             token, at, count = np.unique(token, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(group[at]), pa.array(count)], ["token", "part", "n"])
@@ -123,18 +123,16 @@ class Segments:
         for step in range(SEGMENT):
             now = (forward[-1][: self.active[step]] @ self.move) * self.chances(step)
             forward.append(now / now.sum(axis=1)[:, None])
-        moves, emissions = np.zeros((states, states)), np.zeros_like(self.emit)
+        moves, shares = np.zeros((states, states)), np.empty((len(self.symbol), states), self.move.dtype)
         for step in range(SEGMENT - 1, -1, -1):
             n = self.active[step]
             weight = self.chances(step) * after[:n]
             back = weight @ self.move.T
             total = (forward[step][:n] * back).sum(axis=1)[:, None]
             moves += forward[step][:n].T @ (weight / total)
-            share = (forward[step][:n] @ self.move) * weight / total
-            symbol = self.symbol[self.begin[:n] + step]
-            for s in range(states):
-                emissions[:, s] += np.bincount(symbol, share[:, s], len(emissions))
+            shares[self.begin[:n] + step] = (forward[step][:n] @ self.move) * weight / total
             after[:n] = back / back.sum(axis=1)[:, None]
+        emissions = np.stack([np.bincount(self.symbol, x, len(self.emit)) for x in shares.T], axis=1)
         heads = self.place[(np.cumsum(self.rows) - self.rows)[self.rows > 0]]
         first = before[heads] * after[heads]
         return (first / first.sum(axis=1)[:, None]).sum(axis=0), moves * self.move, emissions, float(likelihood.sum())
@@ -144,7 +142,7 @@ def _expect(words, model, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (start, move, emit) = Vocabulary(*words.value), model.value
         total = np.zeros((len(emit) + len(move) + 2, len(start)))
-        for batch in slices(batches):
+        for batch in slices(batches, 4 << 20):
             token, group, first = _tokens(batch.column("text"), groups)
             heads, moves, emissions, likelihood = Segments(vocabulary.read(token, group)[0], first, move, emit).expected(start)
             total += np.concatenate([emissions, moves, heads[None], np.full((1, len(start)), likelihood)])
@@ -180,7 +178,7 @@ def _score(words, model, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (start, move, emit) = Vocabulary(*words.value), model.value
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        for batch in slices(batches, 4 << 20):
             token, group, first = _tokens(batch.column("text"), groups)
             symbol, count, known = vocabulary.read(token, group)
             likelihood = Segments(symbol, first, move, emit).ends(start)[0]

@@ -53,7 +53,7 @@ def _keys(p: dict[str, np.ndarray]) -> np.ndarray:
 def _sorted_paths(span: int, again: bool):
     """The first row of each path in a slice of documents, or the keys of those that a slice repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches, 4 << 20):
             p = _paths(find_words(batch.column("text")), span)
             rank, key = batch.column("rank").to_numpy()[p["text"]], _keys(p)
             order = np.lexsort((rank, key))

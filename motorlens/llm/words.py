@@ -59,7 +59,7 @@ def bound_batches(spark: SparkSession, rows: int = 2_000) -> None:
         spark.conf.set(name, str(rows))
 
 
-def slices(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that the ``text`` column of a slice holds at most ``limit`` bytes, or one longer text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
