@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 # A list literal: '[' then zero or more single- or double-quoted strings separated by commas, then ']'.
-# Text after the closing bracket is ignored.
+# Text after the closing bracket is ignored. The loop over items never backtracks, so long lists take no stack.
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
-TAG_LIST_PATTERN = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*)?\s*\]"
+TAG_LIST_PATTERN = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]"
 TAG_ITEM_PATTERN = _QUOTED
 # Outer white space of a tag, Unicode white space and the ASCII separators included.
 OUTER_SPACE_PATTERN = r"(?U)^[\s\p{Z}\x1c-\x1f]+|[\s\p{Z}\x1c-\x1f]+$"
