@@ -9,6 +9,8 @@ large exports are read in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +59,10 @@ NA_TOKENS: tuple[str, ...] = (
 QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """All fields as text, RFC 4180 quoting (a quote inside a field is doubled)."""
     return spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', encoding="UTF-8",
-                          mode="FAILFAST", emptyValue=QUOTED_EMPTY, ignoreLeadingWhiteSpace=False,
+                          mode="FAILFAST", enforceSchema=False, emptyValue=QUOTED_EMPTY, ignoreLeadingWhiteSpace=False,
                           ignoreTrailingWhiteSpace=False)
 
 
@@ -90,7 +92,13 @@ def typed_ads_from_csv_text(text: DataFrame) -> DataFrame:
 
 
 def read_ads_csv(spark: SparkSession, path: str) -> DataFrame:
-    return typed_ads_from_csv_text(read_csv_text(spark, path))
+    """The typed ads of one file or a folder of files, each bound by its own header."""
+    is_header = reduce(lambda a, b: a & b, (F.contains("value", F.lit(name)) for name in CSV_HEADER_NAMES))
+    headers = spark.read.text(path).where(is_header).select("value", F.col("_metadata.file_path").alias("file")).distinct()
+    files = headers.groupBy("value").agg(F.collect_list("file").alias("files")).collect()
+    if len(files) < 2:
+        return typed_ads_from_csv_text(read_csv_text(spark, path))
+    return reduce(DataFrame.unionByName, (typed_ads_from_csv_text(read_csv_text(spark, r["files"])) for r in files))
 
 
 def ingest_ads_csv(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:

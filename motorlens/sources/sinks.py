@@ -11,6 +11,8 @@ from __future__ import annotations
 import glob
 import json
 import os
+import threading
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 _STORED: dict[tuple, str] = {}
+_LOCKS: defaultdict[tuple, threading.RLock] = defaultdict(threading.RLock)
 
 
 def stored_output(spark: SparkSession, name: str, key: tuple, produce) -> str:
@@ -74,12 +77,13 @@ def stored_output(spark: SparkSession, name: str, key: tuple, produce) -> str:
     from motorlens.session import scratch_path
 
     full_key = (id(spark.sparkContext), name, key)
-    path = _STORED.get(full_key)
-    if path is None or not path_exists(spark, path):
-        path = scratch_path(spark, name)
-        produce(path)
-        _STORED[full_key] = path
-    return path
+    with _LOCKS[full_key]:  # jobs that run at once wait for one build
+        path = _STORED.get(full_key)
+        if path is None or not path_exists(spark, path):
+            path = scratch_path(spark, name)
+            produce(path)
+            _STORED[full_key] = path
+        return path
 
 
 def stored_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
