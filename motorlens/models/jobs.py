@@ -11,7 +11,7 @@ import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,7 +160,7 @@ def _fit_compact_regressor(train, numeric, categorical, estimator):
 def train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on raw price, compact inputs, random hold-out."""
     train, test, numeric, categorical = _compact_split(spark, data_dir, "split_random")
-    model, _ = _fit_compact_regressor(train, numeric, categorical, mt.linear_least_squares())
+    model = mt.fit_least_squares(train, mt.fit_preprocessing(train, numeric, categorical), [mt.identity_price_stage()])
     return model.transform(test).select("listing_id", "price_pln", "predicted_pln")
 
 
@@ -259,7 +259,7 @@ def importance_table(model: PipelineModel, prep: mt.Preprocessing, name: str, to
     names = mt.slot_feature_names(model, prep)
     est = mt.estimator_stage(model)
     imp = est.featureImportances.toArray().tolist()
-    rows = [(name, names[i] if i < len(names) else f"slot_{i}", float(v)) for i, v in enumerate(imp)]
+    rows = [(name, slot, float(v)) for slot, v in zip(names, imp, strict=True)]
     df = spark.createDataFrame(rows, "model_name string, feature_name string, importance double")
     w = Window.partitionBy("model_name").orderBy(F.desc("importance"), F.asc("feature_name"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top_n).select(
@@ -381,14 +381,23 @@ def search_grid_sample(spark: SparkSession, data_dir: str, n_candidates: int = 6
     inputs = model_inputs(spark, data_dir)
     numeric, categorical = mp.full_model_inputs(inputs)
     train = sample_listings(inputs.filter(F.col("split_fuel") == "train"), sample_size, SEED, "tuning")
-    train = write_parquet(_fold_column(train, folds, SEED), scratch_path(spark, "tuning-sample"))
+    train = _fold_column(train, folds, SEED).repartition(spark.sparkContext.defaultParallelism)
+    train = write_parquet(train, scratch_path(spark, "tuning-sample"))
     candidates = grid_candidates(n_candidates)
-
-    def fit_predict(fit_rows, held, cand):
-        model, _ = fit_log_gbt(fit_rows, numeric, categorical, **cand)
-        return model.transform(held)
-
-    scores = cross_validate(train, fit_predict, candidates, folds, "rmse", "log_price", "prediction")
+    evaluator = RegressionEvaluator(labelCol="log_price", predictionCol="prediction", metricName="rmse")
+    ready = []
+    for k in range(folds):  # preprocessing is learned once per fold
+        fit_rows = train.filter(F.col("_fold") != k)
+        prepared = Pipeline(stages=mt.fit_preprocessing(fit_rows, numeric, categorical).stages()).fit(fit_rows).transform(train)
+        ready.append(prepared.select("log_price", "features", (F.col("_fold") == k).alias("_held")).persist())
+
+    def rmse(cand: dict, rows: DataFrame) -> float:
+        return evaluator.evaluate(mt.log_gbt(**cand).fit(rows.filter("not _held")).transform(rows.filter("_held")))
+
+    errors = run_concurrently([(lambda c=c, rows=rows: rmse(c, rows)) for c in candidates for rows in ready], max(2, spark.sparkContext.defaultParallelism // 2))
+    scores = [sum(errors[i * folds:(i + 1) * folds]) / folds for i in range(len(candidates))]
+    for rows in ready:
+        rows.unpersist()
     return _ranked_candidates(spark, candidates, scores, "mean_rmse").select("candidate", "params", "mean_rmse", "rank")
 
 

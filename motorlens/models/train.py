@@ -14,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ class Preprocessing:
             ))
             stages.append(OneHotEncoder(
                 inputCols=[f"_idx_{c}" for c in self.categorical], outputCols=[f"_oh_{c}" for c in self.categorical],
-                dropLast=True, handleInvalid="keep",
+                dropLast=True,  # the last slot is that of values unseen in training
             ))
         stages.append(VectorAssembler(
             inputCols=[*num_in, *[f"_oh_{c}" for c in self.categorical]], outputCol="features", handleInvalid="keep",
@@ -124,9 +125,29 @@ def log_gbt(seed: int = 42, max_iter: int = 100, step_size: float = 0.1, max_dep
     return est
 
 
-def linear_least_squares() -> LinearRegression:
-    return LinearRegression(labelCol="price_pln", featuresCol="features", regParam=0.0, elasticNetParam=0.0,
-                            standardization=False, solver="normal", fitIntercept=True)
+def fit_least_squares(train: DataFrame, prep: Preprocessing, tail: Sequence) -> PipelineModel:
+    """Ordinary least squares on linearly independent slots, which predict the same as all slots do.
+
+    One-hot slots depend on each other, within a block and where one attribute follows from another, as the brand from the
+    model. The distinct combinations of categories, at most the product of their vocabularies, tell which to leave out.
+    """
+    ready = Pipeline(stages=prep.stages()).fit(train)
+    rows = ready.transform(train)
+    seen = np.array(rows.select(*(f"_idx_{c}" for c in prep.categorical)).distinct().collect(), int).reshape(-1, len(prep.categorical))
+    blocks = [len(labels) for s in ready.stages if isinstance(s, StringIndexerModel) for labels in s.labelsArray]
+    columns = np.concatenate([np.ones((len(seen), 1)), *(x[:, None] == np.arange(n) for x, n in zip(seen.T, blocks))], axis=1).T
+    basis, kept = np.empty((0, len(seen))), list(range(len(prep.numeric)))
+    for slot, column in enumerate(columns, len(prep.numeric) - 1):  # the first column is the intercept
+        size = np.linalg.norm(column)
+        for _ in range(2):
+            column = column - basis.T @ (basis @ column)
+        if np.linalg.norm(column) > 1e-8 * max(size, 1):
+            basis = np.vstack([basis, column / np.linalg.norm(column)])
+            kept += [slot] if len(basis) > 1 else []
+    slots = VectorSlicer(inputCol="features", outputCol="independent", indices=kept)
+    linear = LinearRegression(labelCol="price_pln", featuresCol="independent", regParam=0.0, solver="normal", fitIntercept=True)
+    fitted = linear.fit(slots.transform(rows))
+    return PipelineModel(stages=[*ready.stages, slots, fitted, *tail])
 
 
 def forest_regressor(seed: int = 42, num_trees: int = 7) -> RandomForestRegressor:
