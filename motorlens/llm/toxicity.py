@@ -59,21 +59,19 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     A segment is maximal if no part and no extension of it has a greater sum, and it lies in no such segment.
     """
     total = np.append(0.0, np.cumsum(scores))
-    found: list[tuple[int, int]] = []
+    found: list[tuple[int, int, int]] = []  # start, end, and the last segment before that starts at a lower total
     for at in np.flatnonzero(scores > 0):
-        start, end = int(at), int(at) + 1
+        start, end, j = int(at), int(at) + 1, len(found) - 1
         while True:
-            j = len(found) - 1
-            held = []
             while j >= 0 and total[found[j][0]] >= total[start]:
-                held.append(found[j])
-                j -= 1
+                j = found[j][2]
             if j < 0 or total[found[j][1]] >= total[end]:
                 break
-            start = found[j][0]
+            start, before = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, end))
-    return [(a, b, float(total[b] - total[a])) for a, b in found]
+            j = before
+        found.append((start, end, j))
+    return [(a, b, float(total[b] - total[a])) for a, b, _ in found]
 
 
 def chance(sums: np.ndarray, size: int, rate: float) -> float:
@@ -141,9 +139,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, train_chars: int = 1
     spark = documents.sparkSession
     documents = documents.drop("score", "passages")
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    known = documents.select("doc_id", "text").join(labels, "doc_id")
-    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
-    taught = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, train_chars / max(size, 1)) * 1_000_000)
+    size = documents.select("doc_id", F.length("text").alias("size")).join(labels, "doc_id").agg(F.sum("size")).first()[0] or 0
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, train_chars / max(size, 1)) * 1_000_000
+    taught = documents.where(part).select("doc_id", "text").join(labels, "doc_id")
     taught = taught.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     unseen = F.pmod("key", F.lit(4)) == 0  # chance is measured on texts that the evidence does not come from
     tried, taught = taught.where(unseen & F.expr("toxic = 0")).select("text"), taught.where(~unseen).select("text", "toxic")
