@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from motorlens.llm.lookup import hash_table, look_up
 from motorlens.llm.words import ALNUM, Words, find_words, hash_words, mix, slices
+from motorlens.session import scratch_path
+from motorlens.sources.sinks import write_parquet
 from motorlens.sources.tables import read_table
 
 #: Lengths of word starts in bytes, so that inflected forms share evidence.
@@ -143,6 +145,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, train_chars: int = 1
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, train_chars / max(size, 1)) * 1_000_000
     taught = documents.where(part).select("doc_id", "text").join(labels, "doc_id")
     taught = taught.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    taught = write_parquet(taught, scratch_path(spark, "labelled"))
     unseen = F.pmod("key", F.lit(4)) == 0  # chance is measured on texts that the evidence does not come from
     tried, taught = taught.where(unseen & F.expr("toxic = 0")).select("text"), taught.where(~unseen).select("text", "toxic")
     n_toxic, n = taught.agg(F.sum("toxic"), F.count("*")).first()
