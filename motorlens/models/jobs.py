@@ -381,20 +381,22 @@ def search_grid_sample(spark: SparkSession, data_dir: str, n_candidates: int = 6
     inputs = model_inputs(spark, data_dir)
     numeric, categorical = mp.full_model_inputs(inputs)
     train = sample_listings(inputs.filter(F.col("split_fuel") == "train"), sample_size, SEED, "tuning")
-    train = _fold_column(train, folds, SEED).repartition(spark.sparkContext.defaultParallelism)
-    train = write_parquet(train, scratch_path(spark, "tuning-sample"))
+    train = write_parquet(_fold_column(train, folds, SEED), scratch_path(spark, "tuning-sample"))
     candidates = grid_candidates(n_candidates)
+    # A fit is thousands of short jobs over a bounded sample: fits share the cores rather than split into more tasks.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, cores // (len(candidates) * folds))
     evaluator = RegressionEvaluator(labelCol="log_price", predictionCol="prediction", metricName="rmse")
     ready = []
     for k in range(folds):  # preprocessing is learned once per fold
         fit_rows = train.filter(F.col("_fold") != k)
         prepared = Pipeline(stages=mt.fit_preprocessing(fit_rows, numeric, categorical).stages()).fit(fit_rows).transform(train)
-        ready.append(prepared.select("log_price", "features", (F.col("_fold") == k).alias("_held")).persist())
+        ready.append(prepared.select("log_price", "features", (F.col("_fold") == k).alias("_held")).repartition(tasks).persist())
 
     def rmse(cand: dict, rows: DataFrame) -> float:
         return evaluator.evaluate(mt.log_gbt(**cand).fit(rows.filter("not _held")).transform(rows.filter("_held")))
 
-    errors = run_concurrently([(lambda c=c, rows=rows: rmse(c, rows)) for c in candidates for rows in ready], max(2, spark.sparkContext.defaultParallelism // 2))
+    errors = run_concurrently([(lambda c=c, rows=rows: rmse(c, rows)) for c in candidates for rows in ready], max(2, cores))
     scores = [sum(errors[i * folds:(i + 1) * folds]) / folds for i in range(len(candidates))]
     for rows in ready:
         rows.unpersist()
