@@ -161,7 +161,7 @@ def test_least_squares_matches_numpy(spark):
         rows.append((i, y, x1, x2, b))
     df = spark.createDataFrame(rows, "listing_id bigint, price_pln double, x1 double, x2 double, brand string")
     prep = mt.fit_preprocessing(df, ["x1", "x2"], ["brand"])
-    model = mt.fit_pipeline(df, prep, mt.linear_least_squares(), [mt.identity_price_stage()])
+    model = mt.fit_least_squares(df, prep, [mt.identity_price_stage()])
     got = np.array([r["predicted_pln"] for r in model.transform(df).orderBy("listing_id").collect()])
     med = float(np.median([r[3] for r in rows if r[3] is not None]))
     X = np.array([[1.0, r[2], r[3] if r[3] is not None else med] + [1.0 if r[4] == b else 0.0 for b in brands] for r in rows])
