@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def latest_copies(raw: DataFrame, key: str = "listing_id", order: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the copy with the greatest ``order`` value.
 
-    Planned as a hash aggregate of ``max(struct(order, other columns))``: each task keeps one
-    candidate per key before the shuffle (map-side combine), so re-scrapes and repeats cost
-    nothing downstream, and no sort or per-key buffer is needed. Among copies that share the
+    Planned as a sort aggregate of ``max(struct(order, other columns))``: each task keeps one
+    candidate per key before the shuffle, and no group of copies is ever held whole. Among copies that share the
     greatest ``order`` value the greatest remaining tuple wins, so reruns and recomputed
     partitions always pick the same row.
     """
