@@ -61,7 +61,7 @@ RULES = {
 }
 
 #: What every known sentence contains, so that only texts with such words are cut up.
-HINT = r"(?i)licen[cs]|permission|redistribut|public domain|cc0|gpl|unencumbered"
+HINT = r"(?i)licen[cs]|permission|redistribut|public domain|cc0|gpl|unencumbered|commons|cc[^\p{L}\p{N}]+by"
 #: How a grant may begin; all of it reads "under".
 GRANT = r"^((this|the) )?([a-z]+ ){0,3}?((is|are) )?(made available|available|provided|licensed|licenced|released|distributed|published) under (the terms of )?(the |an? )?"
 

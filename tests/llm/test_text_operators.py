@@ -175,3 +175,11 @@ def test_licences_by_sentences(spark):
     rows = [(1, "\n * ".join(sentence[x] for x in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))), (2, sentence["mit-notice"]), (3, None), (4, "Foo. This project is licensed under the terms of the MIT license.")]
     got = find_licences(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["licences"]) for r in got) == [(1, ["BSD-3-Clause"]), (1, ["BSD-3-Clause"]), (2, []), (3, []), (4, ["MIT"])]
+
+
+def test_every_licence_name_is_found_behind_every_verb(spark):
+    verbs = ["made available", "available", "provided", "licensed", "licenced", "released", "distributed", "published"]
+    names = [(i.removeprefix("under-"), text.removeprefix("Licensed under the ")) for i, text in known_sentences()[0] if text.startswith("Licensed under the ")]
+    rows = [(licence, f"Foo.\nThis work is {verb} under {name}") for licence, name in names for verb in verbs]
+    got = find_licences(spark.createDataFrame(rows, "licence string, text string")).collect()
+    assert len(got) == len(rows) > 1000 and [r["text"] for r in got if r["licences"] != [r["licence"]]] == []
