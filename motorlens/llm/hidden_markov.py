@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.llm.lookup import hash_table, look_up
-from motorlens.llm.words import SPACED, find_words, hash_words, mix, slices
+from motorlens.llm.words import SPACED, find_words, hash_words, mix, slices, text_bytes
 from motorlens.session import scratch_path
 from motorlens.sources.sinks import write_parquet
 from motorlens.sources.tables import read_table
@@ -67,7 +67,10 @@ class Vocabulary:
 
 
 class Segments:
-    """The symbols of texts as rows of SEGMENT steps, longest rows first, with the chances of each state."""
+    """The symbols of texts as rows of SEGMENT steps, longest rows first, with the chances of each state.
+
+    Segments are the last axis inside the loops over steps, so that each operation runs over many of them.
+    """
 
     def __init__(self, symbol: np.ndarray, first: np.ndarray, move: np.ndarray, emit: np.ndarray):
         size = np.diff(first)
@@ -77,22 +80,24 @@ class Segments:
         self.order = np.argsort(-self.size, kind="stable")
         self.place = np.argsort(self.order)  # of each segment, in the order of the texts
         self.begin, self.size = begin[self.order], self.size[self.order]
-        self.symbol, self.move, self.emit = symbol, move, emit
+        self.move, self.emit = move, emit
         self.active = np.searchsorted(-self.size, -np.arange(1, SEGMENT + 1), "right")
-
-    def chances(self, step: int) -> np.ndarray:
-        return self.emit[self.symbol[self.begin[: self.active[step]] + step]]
+        self.symbols = [symbol[self.begin[:n] + step] for step, n in enumerate(self.active)]
+        columns = np.ascontiguousarray(emit.T)
+        self.chances = [np.take(columns, x, axis=1) for x in self.symbols]
 
     def matrices(self) -> tuple[np.ndarray, np.ndarray]:
         """What each segment does to the state, scaled to a sum of 1, and the log10 of the scale."""
         states = len(self.move)
-        out, log = np.tile(np.eye(states, dtype=self.move.dtype), (len(self.size), 1, 1)), np.zeros(len(self.size))
+        out, log = np.repeat(np.eye(states, dtype=self.move.dtype)[:, :, None], len(self.size), axis=2), np.zeros(len(self.size))
         for step in range(SEGMENT):
             n = self.active[step]
-            now = (out[:n].reshape(-1, states) @ self.move).reshape(n, states, states) * self.chances(step)[:, None, :]
-            scale = now.sum(axis=(1, 2))
-            out[:n], log[:n] = now / scale[:, None, None], log[:n] + np.log10(scale)
-        return out, log
+            now = self.move.T @ out[:, :, :n]
+            now *= self.chances[step]
+            scale = now.sum(axis=(0, 1))
+            np.divide(now, scale, out=out[:, :, :n])
+            log[:n] += np.log10(scale)
+        return np.ascontiguousarray(out.transpose(2, 0, 1)), log
 
     def ends(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log10 likelihood of each text, the state before each segment, and what follows each segment says of its last state."""
@@ -118,33 +123,46 @@ class Segments:
     def expected(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Expected counts of first states, moves and emissions, and the log10 likelihood of all texts."""
         likelihood, before, after = self.ends(start)
-        states = len(self.move)
-        forward = [before]
-        for step in range(SEGMENT):
-            now = (forward[-1][: self.active[step]] @ self.move) * self.chances(step)
-            forward.append(now / now.sum(axis=1)[:, None])
-        moves, shares = np.zeros((states, states)), np.empty((len(self.symbol), states), self.move.dtype)
+        forward, reached = [before.T], []
+        for step, n in enumerate(self.active):
+            reached.append(self.move.T @ forward[-1][:, :n])
+            now = reached[-1] * self.chances[step]
+            forward.append(now / now.sum(axis=0))
+        moves, after = np.zeros(self.move.shape), np.ascontiguousarray(after.T)
+        shares = [after[:, :0]] * SEGMENT
         for step in range(SEGMENT - 1, -1, -1):
             n = self.active[step]
-            weight = self.chances(step) * after[:n]
-            back = weight @ self.move.T
-            total = (forward[step][:n] * back).sum(axis=1)[:, None]
-            moves += forward[step][:n].T @ (weight / total)
-            shares[self.begin[:n] + step] = (forward[step][:n] @ self.move) * weight / total
-            after[:n] = back / back.sum(axis=1)[:, None]
-        emissions = np.stack([np.bincount(self.symbol, x, len(self.emit)) for x in shares.T], axis=1)
+            weight = self.chances[step] * after[:, :n]
+            back = self.move @ weight
+            weight /= (forward[step][:, :n] * back).sum(axis=0)
+            moves += forward[step][:, :n] @ weight.T
+            shares[step] = reached[step] * weight
+            after[:, :n] = back / back.sum(axis=0)
+        symbols = np.concatenate(self.symbols)
+        emissions = np.stack([np.bincount(symbols, x, len(self.emit)) for x in np.concatenate(shares, axis=1)], axis=1)
         heads = self.place[(np.cumsum(self.rows) - self.rows)[self.rows > 0]]
-        first = before[heads] * after[heads]
+        first = before[heads] * after.T[heads]
         return (first / first.sum(axis=1)[:, None]).sum(axis=0), moves * self.move, emissions, float(likelihood.sum())
 
 
-def _expect(words, model, groups: int):
+def _symbols(words, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (start, move, emit) = Vocabulary(*words.value), model.value
-        total = np.zeros((len(emit) + len(move) + 2, len(start)))
+        vocabulary = Vocabulary(*words.value)
         for batch in slices(batches, 4 << 20):
             token, group, first = _tokens(batch.column("text"), groups)
-            heads, moves, emissions, likelihood = Segments(vocabulary.read(token, group)[0], first, move, emit).expected(start)
+            symbol = vocabulary.read(token, group)[0].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([symbol[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())], ["text"])
+
+    return run
+
+
+def _expect(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, move, emit = model.value
+        total = np.zeros((len(emit) + len(move) + 2, len(start)))
+        for batch in slices(batches, 2 << 20):
+            data, offsets = text_bytes(batch.column("text"))
+            heads, moves, emissions, likelihood = Segments(np.frombuffer(data, np.int32), offsets // 4, move, emit).expected(start)
             total += np.concatenate([emissions, moves, heads[None], np.full((1, len(start)), likelihood)])
         some = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(total[some, s]) for s in range(len(start)))], ["row", *(f"s{s}" for s in range(len(start)))])
@@ -153,20 +171,24 @@ def _expect(words, model, groups: int):
 
 
 def train(texts: DataFrame, words, symbols: int, groups: int, states: int, rounds: tuple[float, ...], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, move and emission chances after Baum-Welch rounds over the given shares of the texts; a row of emissions for each symbol."""
+    """Start, move and emission chances after Baum-Welch rounds over the given shares of the texts; a row of emissions for each symbol.
+
+    The texts are stored as symbols once. A round whose share holds no text changes nothing.
+    """
     random = np.random.default_rng(seed)
     start, move = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     emit = random.uniform(0.5, 1.5, (symbols, states))
     columns = [f"s{s}" for s in range(states)]
     spark = texts.sparkSession
+    texts = write_parquet(texts.mapInArrow(_symbols(words, groups), "text binary"), scratch_path(spark, "symbols"))
     for share in rounds:
         part = texts if share >= 1 else texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
         model = spark.sparkContext.broadcast(tuple(x.astype(np.float32) for x in (start, move, emit / emit.sum(axis=0))))  # enough for counts
-        sums = part.mapInArrow(_expect(words, model, groups), ", ".join(["row long", *(f"{c} double" for c in columns)])).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+        sums = part.mapInArrow(_expect(model), ", ".join(["row long", *(f"{c} double" for c in columns)])).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
         total = np.zeros((symbols + states + 2, states))
         total[sums.column("row").to_numpy()] = np.stack([sums.column(c).to_numpy() for c in columns], axis=1)
         if not total.any():
-            break
+            continue
         emit = total[:symbols] + 0.01 + 0.1 * total[:symbols].mean(axis=1, keepdims=True)
         move = total[symbols : symbols + states] + 1
         move, start = move / move.sum(axis=1, keepdims=True), total[symbols + states] + 1
@@ -203,7 +225,7 @@ def _score(words, model, groups: int):
     return run
 
 
-def score_texts(documents: DataFrame, learn_from: DataFrame, states: int = 6, symbols: int = 16_384, groups: int = 4_096, frequent: int = 250_000, rounds: tuple[float, ...] = (0.02,) * 10 + (1.0, 1.0), seed: int = 1) -> DataFrame:
+def score_texts(documents: DataFrame, learn_from: DataFrame, states: int = 6, symbols: int = 16_384, groups: int = 4_096, frequent: int = 250_000, rounds: tuple[float, ...] = (1.0,) * 12, seed: int = 1) -> DataFrame:
     """How likely every document is, by a model of the texts ``learn_from``.
 
     Tokens are words split by white space, A to Z in lower case, and one end for each text. Columns: ``doc_id``; ``n_tokens``; ``n_known``, tokens
@@ -211,8 +233,7 @@ def score_texts(documents: DataFrame, learn_from: DataFrame, states: int = 6, sy
     plus one; ``score``, that by a hidden Markov model with ``states`` states. A null or empty text is one end. Each row
     of ``documents`` gives one row. Without texts to learn from, all words are unknown.
 
-    ``rounds`` gives the share of the texts, chosen by hash, for each Baum-Welch round: early ones find the states, and the last ones
-    go over everything. Up to ``symbols`` words have chances of their own, up to about ``frequent`` words are
+    ``rounds`` gives the share of the texts, chosen by hash, for each Baum-Welch round; as given, each goes over everything. Up to ``symbols`` words have chances of their own, up to about ``frequent`` words are
     counted in the tasks; counts of rarer ones are joined.
     """
     spark = documents.sparkSession

@@ -142,6 +142,16 @@ def test_likelihoods_cover_every_row(documents, texts):
     assert len(nothing) == len(texts) and all(r["n_known"] == 0 for r in nothing)
 
 
+def test_training_uses_every_text_in_each_round(spark):
+    texts = ["left right " * 40, "up down " * 40]
+    learn_from = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    score = lambda **rounds: [r["score"] for r in score_texts(learn_from, learn_from, states=3, **rounds).orderBy("doc_id").collect()]
+    trained = score()
+    assert trained == pytest.approx(score(rounds=(1.0,) * 12))
+    assert trained == pytest.approx(score(rounds=(0.0,) + (1.0,) * 12))  # a round without texts does not end the training
+    assert min(trained) > max(score(rounds=())) + 10
+
+
 def test_maximal_segments_by_definition():
     rnd = random.Random(5)
     for _ in range(200):
