@@ -34,13 +34,18 @@ def _line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(np.add.reduceat(mix(hash_words(lower) + mix(place.astype(np.uint64))), first))
 
 
+def _on_host(line: np.ndarray, host: pa.Array, text: np.ndarray) -> np.ndarray:
+    """A hash of each line and the host of its text."""
+    return mix(line + mix(host.to_numpy().view(np.uint64))[text])
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = find_words(batch.column("text"))
         first, line = _line_hashes(words)
+        line = _on_host(line, batch.column("host_key"), words.text_of[first])
         text, line = np.unique(np.stack([words.text_of[first].astype(np.uint64), line]), axis=1) if len(first) else (first, line)
-        text = pa.array(text.astype(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("host").take(text), batch.column("key").take(text), pa.array(line.view(np.int64))], ["host", "key", "line"])
+        yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(text.astype(np.int64))), pa.array(line.view(np.int64))], ["text_key", "line"])
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -79,6 +84,7 @@ def _judge(names: list[str], depleted: float):
             listed = batch.column("frequent")
             owner = np.repeat(np.arange(batch.num_rows), pc.fill_null(listed.value_lengths(), 0).to_numpy(zero_copy_only=False)).astype(np.uint64)
             frequent = mix(listed.flatten().to_numpy().view(np.uint64) + mix(owner))
+            line = _on_host(line, batch.column("host_key"), text_of[first])
             gone = np.isin(mix(line + mix(text_of[first].astype(np.uint64))), frequent)
             gone = np.repeat(gone, np.diff(np.append(first, len(words.starts))))
             count, repeated, lost = words.counts, per_text(_repeated_words(words)), per_text(gone)
@@ -93,11 +99,11 @@ def _judge(names: list[str], depleted: float):
     return run
 
 
-def apply_line_rules(documents: DataFrame, host: str = "source", share: float = 0.05, least: int = 20, depleted: float = 0.5) -> DataFrame:
+def apply_line_rules(documents: DataFrame, host: str = "source", least: int = 20, depleted: float = 0.5) -> DataFrame:
     """Takes lines that are frequent on a host out of its documents, and says which documents to keep.
 
-    Lines are compared in lower case, with single spaces. A line is frequent if at least ``least`` different texts of the host hold it
-    and more than ``share`` of them. A document is depleted if such lines held more than ``depleted`` of its words.
+    Lines are compared in lower case, with single spaces. A line is frequent if at least ``least`` different texts of the host hold it,
+    however many texts the host has. A document is depleted if such lines held more than ``depleted`` of its words.
 
     Added columns: ``n_words``; ``word_chars``, the characters in words; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an
     earlier one; ``n_repeat_words``, words in runs of three that occur again in the text; ``n_line_words``, words in frequent
@@ -106,15 +112,15 @@ def apply_line_rules(documents: DataFrame, host: str = "source", share: float =
     of its own. Equal rows get equal results and count once per host. Other columns pass through.
     """
     added = [x.split()[0] for x in NEW.split(", ")]
-    documents = documents.drop(*added, "frequent", "of")
-    lines = documents.select(F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("key"), "text").mapInArrow(_lines, "host string, key long, line long").distinct()
-    sizes = lines.groupBy("host", "key").count().groupBy("host").agg(F.count("*").alias("texts"))
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    counts = counts.join(sizes.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > share * F.col("texts"))
-    frequent = counts.groupBy("of").agg(F.collect_list("line").alias("frequent"))  # at most (lines of a text) / share for each host
+    documents = documents.drop(*added, "frequent", "host_key", "text_key")
+    of = F.col(host).cast("string")
+    keyed = documents.withColumns({"host_key": F.xxhash64(of), "text_key": F.xxhash64(of, "text")})
+    lines = keyed.select("host_key", "text_key", "text").mapInArrow(_lines, "text_key long, line long").distinct()
+    shared = lines.groupBy("line").count().where(F.col("count") >= least).select("line")
+    frequent = lines.join(shared, "line").groupBy("text_key").agg(F.collect_list("line").alias("frequent"))  # at most the lines of a text
     names = [*documents.columns, *added]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), NEW])
-    return documents.join(frequent, F.col(host).cast("string").eqNullSafe(F.col("of")), "left").mapInArrow(_judge(names, depleted), schema)
+    return keyed.join(frequent, "text_key", "left").mapInArrow(_judge(names, depleted), schema)
 
 
 def line_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

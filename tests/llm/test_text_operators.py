@@ -108,6 +108,15 @@ def test_line_rules(documents, texts):
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(again))
 
 
+def test_frequent_lines_do_not_depend_on_the_size_of_the_host(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, own(i) + ("\nShare  this page" if i < 20 else "\nread more" if i < 39 else ""), "big") for i in range(1000)]
+    rows += [(1000 + i, own(i) + "\nread more", None) for i in range(19)] + [(2000, rows[30][1], "big")]
+    got = apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["n_line_words"] for r in got} == {i: 3 * (i < 20) for i, *_ in rows}
+    assert all(split(r["text"]) == own(r["doc_id"]).split() for r in got if r["doc_id"] < 20)
+
+
 def test_web_archive_round_trip(spark):
     pages = ["x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 50 + "é" * 777, None, "", "\n", "a\n\n\nb\n", "ü" * 50 + "end\r"]
     rows = [(i, f"http://example.org/{i}\r\nX: y", html) for i, html in enumerate(pages)] + [(50, None, pages[0])]
