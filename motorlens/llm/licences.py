@@ -60,6 +60,28 @@ RULES = {
     "Unlicense": ["unlicense-free"],
 }
 
+#: Sentences that stand for a licence by themselves: standard notices, and how the licences' own texts begin.
+NOTICES = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ],
+    "ISC": ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "GPL-2.0-only": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0-only": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0-only": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0/"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."],
+}
+#: GNU licences with their versions; their notices allow one version, or later ones too.
+GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+SPDX = "SPDX-License-Identifier: "
+
 #: What every known sentence contains, so that only texts with such words are cut up.
 HINT = r"(?i)licen[cs]|permission|redistribut|public domain|cc0|gpl|unencumbered|commons|cc[^\p{L}\p{N}]+by"
 #: How a grant may begin; all of it reads "under".
@@ -68,7 +90,8 @@ GRANT = r"^((this|the) )?([a-z]+ ){0,3}?((is|are) )?(made available|available|pr
 
 def _plain(text: Column) -> Column:
     """Lower-case words and numbers with single spaces; the start of a grant is told as "under"."""
-    words = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(F.replace(F.lower(text), F.lit("https:"), F.lit("http:")), r"(?<=\d)\+", " or later")
+    words = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(words, GRANT, "under ")
 
 
@@ -80,7 +103,22 @@ def known_sentences() -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
         for version in COMMONS_VERSIONS:
             long = f"Creative Commons {words} {version}"
             named[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", f"CC-{kind}-{version}", long, f"{long} International License", f"{long} License"]
+    notices = {k: list(v) for k, v in NOTICES.items()}
+    for short, (long, versions) in GNU.items():
+        for version in versions:
+            licence = f"{short}-{version if '.' in version else version + '.0'}"
+            named[f"{licence}-or-later"] = []
+            notices.setdefault(f"{licence}-only", []).append(f"{SPDX}{licence}")
+            for what in ("program", "library"):
+                free = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {long} Public License"
+                by = "as published by the Free Software Foundation"
+                notices[f"{licence}-only"] += [f"{free} version {version} {by}.", f"{free} {by}, version {version} of the License."]
+                notices.setdefault(f"{licence}-or-later", []).append(f"{free} {by}, either version {version} of the License, or (at your option) any later version.")
+    for licence in {*named, *RULES}:
+        named.setdefault(licence, [])
+        notices.setdefault(licence, []).append(SPDX + licence)
     sentences = [(name, text) for name, text in SENTENCES.items()]
+    sentences += [(f"under-{licence}", text) for licence, texts in notices.items() for text in texts]
     sentences += [(f"under-{licence}", f"Licensed under the {name}.") for licence, names in named.items() for name in names]
     return sentences, RULES | {f"{licence}/named": [f"under-{licence}"] for licence in named}
 
@@ -88,7 +126,7 @@ def known_sentences() -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
 def find_licences(documents: DataFrame) -> DataFrame:
     """Adds ``licences`` (SPDX identifiers, sorted), ``sentences`` and ``n_unknown`` to every document.
 
-    Sentences end with punctuation before white space, or with the line; a text is read both ways, so wrapped notices and single
+    Sentences end with punctuation before white space, an empty line or a dated copyright line, or with each line; a text is read both ways, so wrapped notices and single
     lines are found alike. ``sentences`` holds the identifiers of the known ones in order, ``n_unknown`` counts
     lines that speak of a licence without being known. The rules match without gaps. Null and empty texts have
     none. Equal rows get equal results. Other columns pass through, but for those with the names of new ones.
@@ -96,12 +134,15 @@ def find_licences(documents: DataFrame) -> DataFrame:
     known, rules = known_sentences()
     spark = documents.sparkSession
     documents = documents.drop("licences", "sentences", "n_unknown", "licence_key")
-    table = spark.createDataFrame(known, "id string, known string").select("id", _plain(F.col("known")).alias("sentence")).dropDuplicates(["sentence"])
+    table = spark.createDataFrame(known, "id string, known string").select("id", _plain(F.col("known")).alias("sentence")).groupBy("sentence").agg(F.min("id").alias("id"))
 
     keyed = documents.withColumn("licence_key", F.xxhash64("text"))
     texts = keyed.where(F.col("text").rlike(HINT)).groupBy("licence_key").agg(F.first("text").alias("text"))
-    lines = F.split("text", r"[\r\n]+")
-    wrapped = F.split(F.regexp_replace("text", r"\s*[\r\n]+[\s#*/;]*", " "), r"(?<=[.:!?])\s+(?=\S)")
+    listed = F.regexp_replace("text", r"[ )]+(?:OR|AND|WITH)[ (]+(?<=SPDX-License-Identifier:[^\r\n]{0,200})", "\n" + SPDX)
+    lines = F.split(listed, r"[\r\n]+")
+    owned = F.regexp_replace("text", r"(?im)^([^\p{L}\p{N}\r\n]*(?:copyright|\(c\)|©)[^\r\n]*\b(?:19|20)\d\d\b[^\r\n]*)$", "$1.")
+    blocks = F.regexp_replace(owned, r"(?>\r\n|\r|\n)[^\p{L}\p{N}\r\n]*(?>\r\n|\r|\n)[^\p{L}\p{N}]*", ". ")
+    wrapped = F.split(F.regexp_replace(blocks, r"\s*[\r\n]+[\s#*/;]*", " "), r"(?<=[.:!?])(?<!\bv\.|free software:)\s+(?=\S)")
     cut = texts.select("licence_key", F.explode(F.array(F.struct(F.lit("line").alias("way"), lines.alias("parts")), F.struct(F.lit("text").alias("way"), wrapped.alias("parts")))).alias("read"))
     parts = cut.select("licence_key", "read.way", F.posexplode("read.parts").alias("place", "part")).where(F.col("part").rlike(HINT) | F.col("part").rlike("(?i)copyright"))
     found = parts.withColumn("sentence", _plain(F.col("part"))).join(table, "sentence", "left")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -202,3 +203,16 @@ def test_every_licence_name_is_found_behind_every_verb(spark):
     rows = [(licence, f"Foo.\nThis work is {verb} under {name}") for licence, name in names for verb in verbs]
     got = find_licences(spark.createDataFrame(rows, "licence string, text string")).collect()
     assert len(got) == len(rows) > 1000 and [r["text"] for r in got if r["licences"] != [r["licence"]]] == []
+
+
+def test_standard_notices_of_every_licence(spark):
+    sentences, rules = known_sentences()
+    alone = {ids[0]: name.removesuffix("/named") for name, ids in rules.items() if len(ids) == 1}
+    wrap = lambda text: "# Copyright 2020 Foo\n# " + "\n# ".join(textwrap.wrap(text, 70)) + "\n#\n# More words follow"
+    rows = [([alone[i]], wrap(text)) for i, text in sentences if i in alone and not text.startswith("SPDX")]
+    rows += [([name.removesuffix("/named")], f"// SPDX-License-Identifier: {name.removesuffix('/named')}\nint x;") for name in rules]
+    rows += [(["Apache-2.0", "MIT"], "# SPDX-License-Identifier: (MIT OR Apache-2.0)"), (["GPL-2.0-or-later"], "/* SPDX-License-Identifier: GPL-2.0+ */")]
+    mit = dict(sentences)
+    rows.append((["MIT"], f"MIT License\n\nCopyright (c) 2020 Foo\n\n{textwrap.fill(mit['mit-grant'], 70)}\n\n{textwrap.fill(mit['mit-notice'], 70)}\n"))
+    got = find_licences(spark.createDataFrame(rows, "expected array<string>, text string")).collect()
+    assert [(r["expected"], r["licences"], r["text"]) for r in got if r["licences"] != r["expected"]] == []
