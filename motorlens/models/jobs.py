@@ -351,7 +351,7 @@ def distribution_candidates(n: int = 30, seed: int = SEED) -> list[dict]:
     ]
 
 
-def _fold_column(df: DataFrame, folds: int, seed: int) -> DataFrame:
+def fold_column(df: DataFrame, folds: int, seed: int) -> DataFrame:
     return df.withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col("listing_id")), F.lit(folds)).cast("int"))
 
 
@@ -381,7 +381,7 @@ def search_grid_sample(spark: SparkSession, data_dir: str, n_candidates: int = 6
     inputs = model_inputs(spark, data_dir)
     numeric, categorical = mp.full_model_inputs(inputs)
     train = sample_listings(inputs.filter(F.col("split_fuel") == "train"), sample_size, SEED, "tuning")
-    train = write_parquet(_fold_column(train, folds, SEED), scratch_path(spark, "tuning-sample"))
+    train = write_parquet(fold_column(train, folds, SEED), scratch_path(spark, "tuning-sample"))
     candidates = grid_candidates(n_candidates)
     # A fit is thousands of short jobs over a bounded sample: fits share the cores rather than split into more tasks.
     cores = spark.sparkContext.defaultParallelism
@@ -406,7 +406,7 @@ def search_grid_sample(spark: SparkSession, data_dir: str, n_candidates: int = 6
 def search_distributions(spark: SparkSession, data_dir: str, n_draws: int = 30, folds: int = 3) -> DataFrame:
     """Randomised search of boosted-tree settings on the compact inputs by cross-validated MAE."""
     train, test, numeric, categorical = _compact_split(spark, data_dir, "split_random")
-    train = write_parquet(_fold_column(train, folds, SEED), scratch_path(spark, "search-train"))
+    train = write_parquet(fold_column(train, folds, SEED), scratch_path(spark, "search-train"))
     candidates = distribution_candidates(n_draws)
 
     def estimator(c):

@@ -23,6 +23,7 @@ from motorlens.config import (
 )
 from motorlens.functions.columns import seeded_unit
 from motorlens.functions.stats import median
+from motorlens.operators.distributions import column_quantiles
 from motorlens.operators.vocabulary import top_values, value_counts_long
 
 SPLIT_BUCKETS = 512
@@ -95,9 +96,7 @@ def compact_feature_table(clean: DataFrame) -> DataFrame:
 
 def fit_medians(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, median) of the non-NULL training values, one aggregation for all columns."""
-    wide = train.agg(*[median(F.col(c).cast("double")).alias(c) for c in columns])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("median")) for c in columns])
-    return wide.select(F.inline(pairs))
+    return column_quantiles(train, columns, [0.5]).select("column_name", F.col("quantiles")[0].alias("median"))
 
 
 def fit_modes(train: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -150,10 +150,12 @@ def first_owner_premium(spark: SparkSession, data_dir: str, year: int = 2018, mi
     return ranked.select(F.col("rank").cast("int"), "brand", F.col("listings").cast("bigint"), "median_first_owner", "median_other", "premium_pct")
 
 
-def colour_premium(spark: SparkSession, data_dir: str, brand: str = "volkswagen", year: int = 2020, min_rows: int = 20) -> DataFrame:
-    """Within one brand (any case) and year: each colour's median against the segment median."""
-    seg = clean_listings_frame(spark, data_dir).filter(
-        (F.lower(F.col("brand")) == F.lit(brand.lower())) & (F.col("production_year") == F.lit(int(year)))
+def colour_premium(spark: SparkSession, data_dir: str, brand: str | None = None, year: int = 2020, min_rows: int = 20) -> DataFrame:
+    """Within one brand (any case; by default the most listed one) and year: each colour's median against the segment median."""
+    clean = clean_listings_frame(spark, data_dir)
+    asked = top_keys(clean, "brand", 1).select("brand") if brand is None else spark.createDataFrame([(brand,)], "brand string")
+    seg = clean.filter(F.col("production_year") == F.lit(int(year))).join(
+        F.broadcast(asked.select(F.lower("brand").alias("_asked"))), F.lower("brand") == F.col("_asked"), "left_semi"
     )
     seg_median = seg.agg(median("price_pln").alias("segment_median"))
     colours = group_medians(seg, "colour", min_rows=min_rows)
@@ -481,11 +483,13 @@ SELECT row_number() OVER (ORDER BY listings DESC, premium_pct DESC, brand)::INT
        median_first_owner, median_other, premium_pct
 FROM k ORDER BY listings DESC, premium_pct DESC, brand LIMIT 15"""
 
-def colour_premium_sql(brand: str, year: int, min_rows: int) -> str:
-    """Reference SQL of :func:`colour_premium` for one brand, year and minimum colour size."""
-    quoted = brand.lower().replace("'", "''")
+def colour_premium_sql(brand: str | None, year: int, min_rows: int) -> str:
+    """Reference SQL of :func:`colour_premium` for one brand (None: the most listed), year and minimum colour size."""
+    asked = "(SELECT lower(brand) FROM clean GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 1)"
+    if brand is not None:
+        asked = "'" + brand.lower().replace("'", "''") + "'"
     return _CLEAN + f""",
-seg AS (SELECT * FROM clean WHERE lower(brand) = '{quoted}' AND production_year = {int(year)}),
+seg AS (SELECT * FROM clean WHERE lower(brand) = {asked} AND production_year = {int(year)}),
 sm AS (SELECT median(price_pln) AS segment_median FROM seg),
 c AS (SELECT colour, count(*) AS listings, median(price_pln) AS median_price_pln FROM seg GROUP BY 1
       HAVING count(*) >= {int(min_rows)})
@@ -493,7 +497,7 @@ SELECT colour, listings, median_price_pln, segment_median, 100 * (median_price_p
 FROM c, sm WHERE segment_median > 0"""
 
 
-COLOUR_PREMIUM_SQL = colour_premium_sql("volkswagen", 2020, 20)
+COLOUR_PREMIUM_SQL = colour_premium_sql(None, 2020, 20)
 
 DRIVE_PREMIUM_SQL = _premium_sql("drive", 40)
 TRANSMISSION_PREMIUM_SQL = _premium_sql("transmission", 40)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,29 @@ REQUEST_COLUMNS = (
 )
 
 
+PAST_COLUMNS = (
+    "listing_id", "offer_publication_date", "price", "currency", "brand", "model", "production_year", "mileage_km", "power_hp",
+    "fuel_type", "vehicle_type",
+)
+PAST_NUMBERS = ("price", "mileage_km", "power_hp")
+
+
+@dataclass(frozen=True)
+class HeaderRule:
+    """Which header is meant: one that holds one of ``parts`` or, without parts, equals ``name``; case does not matter."""
+
+    name: str
+    parts: tuple[str, ...] = ()
+
+    def matches(self, header: str) -> bool:
+        header = header.lower()
+        return any(part in header for part in self.parts) if self.parts else header == self.name
+
+
+#: The columns of a listings table that reports look up by header.
+ATTRIBUTE_HEADERS = (HeaderRule("listing_id"), HeaderRule("colour", ("color", "colour")), HeaderRule("drive"), HeaderRule("transmission"))
+
+
 class MissingColumnsError(ValueError):
     """Raised at once when an input lacks a column a job needs."""
 
@@ -75,3 +99,24 @@ def read_class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "class_predictions")
     require_columns(df, ("model_name", "listing_id", "label", "predicted", "score"), "class_predictions")
     return df
+
+
+def read_past_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads of earlier years; NaN becomes NULL."""
+    df = read_table(spark, data_dir, "past_ads")
+    require_columns(df, PAST_COLUMNS, "past_ads")
+    return df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) if c in PAST_NUMBERS else c for c in PAST_COLUMNS])
+
+
+def resolve_columns(df: DataFrame, rules: Iterable[HeaderRule] = ATTRIBUTE_HEADERS) -> DataFrame:
+    """One column for each rule, under the rule's name: the first header in table order that matches.
+
+    Headers may hold any characters, and may differ from each other by case alone. A rule without a match is an error that
+    names it, raised before any data is read.
+    """
+    found = {rule.name: next((i for i, header in enumerate(df.columns) if rule.matches(header)), None) for rule in rules}
+    missing = [name for name, i in found.items() if i is None]
+    if missing:
+        raise MissingColumnsError(f"no column found for: {', '.join(missing)}")
+    by_place = df.toDF(*(f"column_{i}" for i in range(len(df.columns))))
+    return by_place.select(*(F.col(f"column_{i}").alias(name) for name, i in found.items()))

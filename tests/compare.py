@@ -7,9 +7,10 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ("car_ads", "price_requests", "price_predictions", "class_predictions")
+TABLES = ("car_ads", "price_requests", "price_predictions", "class_predictions", "past_ads")
 
 
 def data_dir(scale: str) -> str:
@@ -27,7 +28,9 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v

@@ -3,7 +3,7 @@
 import pytest
 
 from motorlens.models import jobs as models
-from motorlens.plans import cleaning, evaluation, pricing, profiling, requests, steps
+from motorlens.plans import cleaning, evaluation, market, pricing, profiling, requests, steps
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     ("segment_defaults", requests.segment_defaults, requests.SEGMENT_DEFAULTS_SQL, ["brand", "brand_model"]),
     ("complete_requests", requests.complete_requests, requests.COMPLETE_REQUESTS_SQL, ["request_id"]),
     ("validate_requests", requests.validate_requests, requests.VALIDATE_REQUESTS_SQL, ["request_id"]),
+    ("price_history", market.price_history, market.PRICE_HISTORY_SQL, ["listing_id", "version"]),
+    ("market_and_age_depreciation", market.market_and_age_depreciation, market.MARKET_AND_AGE_DEPRECIATION_SQL, ["brand", "offer_year", "age"]),
+    ("market_drift_report", market.market_drift_report, market.MARKET_DRIFT_REPORT_SQL, ["month", "feature"]),
+    ("regional_price_premium", market.regional_price_premium, market.REGIONAL_PRICE_PREMIUM_SQL, ["region"]),
+    ("comparable_listings", market.comparable_listings, market.COMPARABLE_LISTINGS_SQL, ["request_id", "rank"]),
     ("above_median_label", models.above_median_label, models.ABOVE_MEDIAN_LABEL_SQL, ["listing_id"]),
     ("compact_feature_table", models.compact_feature_table, models.COMPACT_FEATURE_TABLE_SQL, ["listing_id"]),
     ("model_feature_table", models.model_feature_table, models.MODEL_FEATURE_TABLE_SQL, ["listing_id"]),
