@@ -81,7 +81,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
 
     The first table has ``doc_id``, ``key`` (a hash of the text), ``size`` in words, ``source_size`` and ``target`` of the
     source (see ``source_targets``), ``number`` of the source and ``begin``, the document's place in it. The second has a row
-    for every piece: ``position`` of its block in the mix, ``number``, ``begin``, ``first_word`` and ``words``. The pieces
+    for every piece: ``position`` of its block in the mix, the document's ``doc_id``, ``source`` and ``key``, ``number``, ``begin``, ``first_word`` and ``words``. The pieces
     of a source add up to its target, rounded down; a document is used up before any of its source is
     repeated. Repeated rows count as one document. Documents without words, null among them, have no pieces. The order
     comes from hashes of ids and texts, so the same documents give the same mix.
@@ -101,7 +101,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     laid = laid.withColumn("to", F.least(F.col("from") + F.col("size"), F.floor("target"))).where("from < to")
     pieces = laid.withColumn("rank", F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block))))
     start, end = F.greatest("from", F.col("rank") * block), F.least("to", (F.col("rank") + 1) * block)
-    pieces = pieces.select("doc_id", "key", "number", "begin", "rank", (start - F.col("from")).alias("first_word"), (end - start).alias("words"))
+    pieces = pieces.select("doc_id", "source", "key", "number", "begin", "rank", (start - F.col("from")).alias("first_word"), (end - start).alias("words"))
     return sized, _schedule(targets, block).join(pieces, ["number", "rank"]).drop("rank")
 
 
@@ -120,10 +120,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mixed_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The mix itself: ``position`` of a block, and the ``doc_id``, ``source``, ``first_word``, ``words`` and ``text`` of each piece in it."""
-    by_document = pieces.groupBy(F.col("doc_id").alias("id"), "key").agg(F.collect_list(F.struct("position", "first_word", "words")).alias("pieces"))
-    keyed = documents.select("doc_id", "source", "text", F.xxhash64("text").alias("own"))
-    whole = keyed.join(by_document, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("key"))).select("doc_id", "source", "text", "pieces")
+    """The mix itself: ``position`` of a block, and the ``doc_id``, ``source``, ``first_word``, ``words`` and ``text`` of each piece in it.
+
+    Repeated rows give their text once.
+    """
+    by_document = pieces.groupBy(F.struct("doc_id", "source", "key").alias("document")).agg(F.collect_list(F.struct("position", "first_word", "words")).alias("pieces"))
+    keyed = documents.select(F.struct("doc_id", "source", F.xxhash64("text").alias("key")).alias("document"), "text").dropDuplicates(["document"])
+    whole = keyed.join(by_document, "document").select("document.doc_id", "document.source", "text", "pieces")
     return whole.mapInArrow(_cut, "position long, doc_id long, source string, first_word long, words long, text string")
 
 

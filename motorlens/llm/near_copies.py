@@ -185,14 +185,10 @@ def _compare(size: int, threshold: float, least: list[int]):
     return run
 
 
-def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-6, block: int = 256) -> DataFrame:
-    """A row for each document: ``doc_id``, ``class_id`` and ``n_links``.
+def class_texts(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-6, block: int = 256) -> DataFrame:
+    """A row for each different text with words: ``key`` (its hash), ``first_id``, ``n_links`` and ``root``, which names its class.
 
-    Two documents are linked if the Jaccard similarity of their sets of runs of ``size`` words (split by white
-    space, compared as they are) is ``threshold`` or more; a text of fewer words is one run. ``n_links`` counts
-    a document's links, copies included; ``class_id`` is the smallest ``doc_id`` among all documents that
-    links connect with it. Texts without words, null among them, have no links and their own ``doc_id`` as class.
-    Repeated rows count as copies. A null ``doc_id`` stays null and names a class only if all ids in it are null.
+    See ``find_near_copies`` for what links documents. ``first_id`` is the smallest ``doc_id`` with the text.
 
     A linked pair shares no band with a chance below 0.0001, and is pruned with a chance of about ``tolerance`` at
     each step. Clusters are cut for half the wanted similarity, so that links lead through texts in between.
@@ -214,7 +210,7 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5
     copies = keyed.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     members = clusters.withColumnRenamed("node", "key").join(blocks, "component").join(copies, "key")
     members = members.withColumn("home", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").cast("int"))
-    texts = keyed.join(members, "key").where("doc_id <=> first_id").drop("doc_id", "first_id")
+    texts = keyed.join(members, "key").where("doc_id <=> first_id").dropDuplicates(["key"]).drop("doc_id", "first_id")
     texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     texts = texts.select("component", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"), "home", "key", "copies", "text")
     where = ["component", "low", "high"]
@@ -222,17 +218,44 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5
     linked = write_parquet(linked, scratch_path(spark, "linked"))
 
     roots = connected_components(linked.select(F.col("key").alias("a"), F.col("root").alias("b")))
-    found = (
+    return (
         copies.join(signatures.select("key"), "key")
         .join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(roots.select(F.col("node").alias("key"), "component"), "key", "left")
         .select("key", "first_id", F.coalesce("component", "key").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+
+
+def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-6, block: int = 256) -> DataFrame:
+    """A row for each document: ``doc_id``, ``class_id`` and ``n_links``.
+
+    Two documents are linked if the Jaccard similarity of their sets of runs of ``size`` words (split by white
+    space, compared as they are) is ``threshold`` or more; a text of fewer words is one run. ``n_links`` counts
+    a document's links, copies included; ``class_id`` is the smallest ``doc_id`` among all documents that
+    links connect with it. Texts without words, null among them, have no links and their own ``doc_id`` as class.
+    Repeated rows count as copies. A null ``doc_id`` stays null and names a class only if all ids in it are null.
+    """
+    found = class_texts(documents, threshold, size, tolerance, block)
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return keyed.select("doc_id", "key").join(found.join(classes, "root").select("key", "class_id", "n_links"), "key", "left").select(
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("key"))
+    return keyed.join(found.join(classes, "root").select("key", "class_id", "n_links"), "key", "left").select(
         "doc_id", F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def first_copies(documents: DataFrame) -> DataFrame:
+    """One row of ``documents``, unchanged, for each class of near copies: that with the smallest ``doc_id``.
+
+    A null ``doc_id`` comes last, so a class without ids keeps a row as well. Of rows with one ``doc_id`` and text one stays,
+    also where the text has no words.
+    """
+    found = class_texts(documents)
+    best = F.min_by("key", F.struct(F.isnull("first_id"), "first_id", "key"))
+    later = found.join(found.groupBy("root").agg(best.alias("best")), "root").select("key", "first_id", (F.col("key") == F.col("best")).alias("is_best"))
+    own = documents.select(F.struct("*").alias("document")).withColumn("key", F.xxhash64("document.text"))
+    kept = own.join(later, "key", "left").where("is_best is null or (is_best and document.doc_id <=> first_id)")
+    return kept.withColumn("id", F.col("document.doc_id")).dropDuplicates(["key", "id"]).select("document.*")
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document, and how many others are nearly the same."""
     return find_near_copies(read_table(spark, data_dir, "documents"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motorlens.llm.words import Words, bound_batches, find_words, hash_runs, hash_words, mix, run_starts, slices, without
 from motorlens.sources.tables import read_table
@@ -95,7 +96,8 @@ def _remove(span: int, names: list[str]):
                 removed = np.cumsum(change[:-1]) > 0
             counts = np.diff(np.append(0, np.cumsum(removed))[words.first])
             new = {"text": pa.array(without(words, removed), pa.binary()).cast(pa.string()), "n_words": pa.array(words.counts), "n_removed": pa.array(counts)}
-            yield pa.RecordBatch.from_arrays([new[n] if n in new else batch.column(n) for n in names], names)
+            document = batch.column("document")
+            yield pa.RecordBatch.from_arrays([new[n] if n in new else document.field(n) for n in names], names)
 
     return run
 
@@ -112,8 +114,9 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
     Words are compared by 64-bit hashes of whole passages.
     """
     bound_batches(documents.sparkSession)
-    documents = documents.drop("n_words", "n_removed", "rank", "paths", "edges")
-    ranked = documents.withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
+    schema = T.StructType([f for f in documents.schema if f.name not in ("n_words", "n_removed")]).add("n_words", "long").add("n_removed", "long")
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    ranked = documents.select(rank.alias("rank"), "text", F.struct(*(F.col(f"`{name}`") for name in schema.names[:-2] if name != "text")).alias("document"))
     texts = ranked.select("rank", "text")
     around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "path")
     held = texts.mapInArrow(_sorted_paths(span, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
@@ -124,13 +127,11 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
     found = held.select("rank", key.alias("key"), (F.col("rank") > F.col("first")).alias("again")).union(again)
     found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col("again") == x, F.col("key"))).alias(name) for name, x in (("paths", True), ("branching", False))))
 
-    edges = ranked.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
+    edges = texts.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
     earliest = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge", "first")
     single = edges.join(earliest, "edge").where("rank > first").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
     repeated = found.select("rank", "paths").join(single, "rank", "left")
-    names = [*documents.columns, "n_words", "n_removed"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), "n_words long", "n_removed long"])
-    return ranked.join(repeated, "rank", "left").mapInArrow(_remove(span, names), schema)
+    return ranked.join(repeated, "rank", "left").mapInArrow(_remove(span, schema.names), schema)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
