@@ -6,6 +6,8 @@ are matched against rules, each a sequence that stands for one licence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from motorlens.sources.tables import read_table
 
 #: Names of licences as grants use them ("licensed under the ..."), by SPDX identifier.
 NAMES = {
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0"],
     "MIT": ["MIT License", "MIT Licence", "Expat License"],
     "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause License"],
@@ -81,18 +83,34 @@ NOTICES = {
 #: GNU licences with their versions; their notices allow one version, or later ones too.
 GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
 SPDX = "SPDX-License-Identifier: "
+NAMED = "Licensed under the "
 
 #: What every known sentence contains, so that only texts with such words are cut up.
-HINT = r"(?i)licen[cs]|permission|redistribut|public domain|cc0|gpl|unencumbered|commons|cc[^\p{L}\p{N}]+by"
-#: How a grant may begin; all of it reads "under".
-GRANT = r"^((this|the) )?([a-z]+ ){0,3}?((is|are) )?(made available|available|provided|licensed|licenced|released|distributed|published) under (the terms of )?(the |an? )?"
+HINT = r"(?i)licen[cs]|permission|redistribut|public domain|cc0|gpl|unencumbered|commons|cc[^\p{L}\p{N}]+by|under (?:the |an? )?(?:mit|isc|apache|bsd|mpl|epl|bsl)\b"
+#: A grant: what comes before it, and the words behind "under".
+GRANT = r"^(.*?)\b(?:available|provided|licensed|released|distributed|published) under (?:the terms of )?(?:the |an? )?(.*)$"
+DENIAL = r"\b(?:not|never|no longer|cannot|isn t|aren t|wasn t)\b"
 
 
 def _plain(text: Column) -> Column:
-    """Lower-case words and numbers with single spaces; the start of a grant is told as "under"."""
+    """Lower-case words and numbers with single spaces."""
     text = F.regexp_replace(F.replace(F.lower(text), F.lit("https:"), F.lit("http:")), r"(?<=\d)\+", " or later")
-    words = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, GRANT, "under ")
+    return F.replace(F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit("licence"), F.lit("license"))
+
+
+def _normalised(text: Column, names: str) -> Column:
+    """The sentences that a sentence stands for: "under" and a name for each licence that it grants, else its own words."""
+    plain = _plain(text)
+    behind = F.regexp_extract(plain, GRANT, 2)
+    granted = F.array_distinct(F.regexp_extract_all(behind, F.lit(names), F.lit(1)))
+    denied = F.regexp_extract(plain, GRANT, 1).rlike(DENIAL)
+    return F.when((behind == "") | denied, F.array(plain)).when(F.size(granted) > 0, F.transform(granted, lambda name: F.concat(F.lit("under "), name))).otherwise(F.array(F.concat(F.lit("under "), behind)))
+
+
+def _any_name(sentences: list[tuple[str, str]]) -> str:
+    """A pattern of all licence names as normalised texts hold them, longer ones first."""
+    names = {" ".join(re.findall("[a-z0-9]+", text.removeprefix(NAMED).lower())).replace("licence", "license") for _, text in sentences if text.startswith(NAMED)}
+    return rf"\b({'|'.join(sorted(names, key=lambda name: (-len(name), name)))})\b"
 
 
 def known_sentences() -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
@@ -107,7 +125,9 @@ def known_sentences() -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
     for short, (long, versions) in GNU.items():
         for version in versions:
             licence = f"{short}-{version if '.' in version else version + '.0'}"
-            named[f"{licence}-or-later"] = []
+            short_names = [f"{gnu}{short}{v}{number}" for gnu in ("", "GNU ") for v in (" v", "v", " version ", " ") for number in {version, licence.split("-")[1]}]
+            named[f"{licence}-only"] = list(dict.fromkeys(named[f"{licence}-only"] + short_names))
+            named[f"{licence}-or-later"] = [f"{name} {later}" for name in named[f"{licence}-only"] for later in ("or later", "or any later version", "or (at your option) any later version")]
             notices.setdefault(f"{licence}-only", []).append(f"{SPDX}{licence}")
             for what in ("program", "library"):
                 free = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {long} Public License"
@@ -116,10 +136,10 @@ def known_sentences() -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
                 notices.setdefault(f"{licence}-or-later", []).append(f"{free} {by}, either version {version} of the License, or (at your option) any later version.")
     for licence in {*named, *RULES}:
         named.setdefault(licence, [])
-        notices.setdefault(licence, []).append(SPDX + licence)
+        notices.setdefault(licence, []).extend([SPDX + licence, f"License: {licence}", f"Licensed under {licence}.", *(f"License: {name}" for name in named[licence])])
     sentences = [(name, text) for name, text in SENTENCES.items()]
     sentences += [(f"under-{licence}", text) for licence, texts in notices.items() for text in texts]
-    sentences += [(f"under-{licence}", f"Licensed under the {name}.") for licence, names in named.items() for name in names]
+    sentences += [(f"under-{licence}", f"{NAMED}{name}.") for licence, names in named.items() for name in names]
     return sentences, RULES | {f"{licence}/named": [f"under-{licence}"] for licence in named}
 
 
@@ -129,14 +149,15 @@ def find_licences(documents: DataFrame) -> DataFrame:
     Sentences end with punctuation before white space, an empty line or a dated copyright line, or with each line; a text is read both ways, so wrapped notices and single
     lines are found alike. ``sentences`` holds the identifiers of the known ones in order, ``n_unknown`` counts
     lines that speak of a licence without being known. The rules match without gaps. Null and empty texts have
-    none. Equal rows get equal results. Other columns pass through, but for those with the names of new ones.
+    none. A sentence that grants several licences names them all; one that denies a grant names none. Equal rows get equal results. Other columns pass through, but for those with the names of new ones.
     """
     known, rules = known_sentences()
+    names = _any_name(known)
     spark = documents.sparkSession
-    documents = documents.drop("licences", "sentences", "n_unknown", "licence_key")
-    table = spark.createDataFrame(known, "id string, known string").select("id", _plain(F.col("known")).alias("sentence")).groupBy("sentence").agg(F.min("id").alias("id"))
+    columns = [f"`{c}`" for c in documents.columns if c not in ("licences", "sentences", "n_unknown")]
+    table = spark.createDataFrame(known, "id string, known string").select("id", F.explode(_normalised(F.col("known"), names)).alias("sentence")).groupBy("sentence").agg(F.min("id").alias("id"))
 
-    keyed = documents.withColumn("licence_key", F.xxhash64("text"))
+    keyed = documents.select(F.xxhash64("text").alias("licence_key"), "text", F.struct(*columns).alias("document"))
     texts = keyed.where(F.col("text").rlike(HINT)).groupBy("licence_key").agg(F.first("text").alias("text"))
     listed = F.regexp_replace("text", r"[ )]+(?:OR|AND|WITH)[ (]+(?<=SPDX-License-Identifier:[^\r\n]{0,200})", "\n" + SPDX)
     lines = F.split(listed, r"[\r\n]+")
@@ -145,7 +166,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     wrapped = F.split(F.regexp_replace(blocks, r"\s*[\r\n]+[\s#*/;]*", " "), r"(?<=[.:!?])(?<!\bv\.|free software:)\s+(?=\S)")
     cut = texts.select("licence_key", F.explode(F.array(F.struct(F.lit("line").alias("way"), lines.alias("parts")), F.struct(F.lit("text").alias("way"), wrapped.alias("parts")))).alias("read"))
     parts = cut.select("licence_key", "read.way", F.posexplode("read.parts").alias("place", "part")).where(F.col("part").rlike(HINT) | F.col("part").rlike("(?i)copyright"))
-    found = parts.withColumn("sentence", _plain(F.col("part"))).join(table, "sentence", "left")
+    found = parts.withColumn("sentence", F.explode(_normalised(F.col("part"), names))).join(table, "sentence", "left")
     unknown = (F.col("way") == "line") & F.col("id").isNull() & F.col("sentence").rlike(r"\blicen[cs]e")
     order = F.array_sort(F.collect_set(F.when(F.col("id").isNotNull(), F.struct("place", "id"))))
     read = found.groupBy("licence_key", "way").agg(F.transform(order, lambda x: x["id"]).alias("ids"), F.count_if(unknown).alias("n_unknown"))
@@ -155,10 +176,14 @@ def find_licences(documents: DataFrame) -> DataFrame:
     hits = F.filter(marks, lambda r: F.contains(text, r["ids"]))
     hits = F.filter(hits, lambda r: ~F.exists(hits, lambda o: (o["ids"] != r["ids"]) & F.startswith(o["ids"], r["ids"])))
     matched = read.withColumn("hits", F.transform(hits, lambda r: r["name"]))
+    by_way = lambda way: F.flatten(F.collect_list(F.when(F.col("way") == way, F.col("hits"))))
     matched = matched.groupBy("licence_key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("licences"), F.max(F.struct(F.size("ids").alias("n"), "ids"))["ids"].alias("sentences"), F.sum("n_unknown").alias("n_unknown"))
+        by_way("text").alias("whole"), by_way("line").alias("lines"), F.max(F.struct(F.size("ids").alias("n"), "ids"))["ids"].alias("sentences"), F.sum("n_unknown").alias("n_unknown"))
+    # Where a notice is wrapped before "or later", its first line alone seems to allow one version only.
+    broken = lambda licence: F.exists("whole", lambda other: (other != licence) & (other == F.regexp_replace(licence, "-only$", "-or-later")))
+    matched = matched.withColumn("licences", F.array_sort(F.array_union("whole", F.filter("lines", lambda licence: ~broken(licence)))))
     none = F.array().cast("array<string>")
-    return keyed.join(matched, "licence_key", "left").select(*documents.columns, F.coalesce("licences", none).alias("licences"), F.coalesce("sentences", none).alias("sentences"), F.coalesce("n_unknown", F.lit(0)).alias("n_unknown"))
+    return keyed.join(matched, "licence_key", "left").select("document.*", F.coalesce("licences", none).alias("licences"), F.coalesce("sentences", none).alias("sentences"), F.coalesce("n_unknown", F.lit(0)).alias("n_unknown"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

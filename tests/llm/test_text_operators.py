@@ -209,10 +209,27 @@ def test_standard_notices_of_every_licence(spark):
     sentences, rules = known_sentences()
     alone = {ids[0]: name.removesuffix("/named") for name, ids in rules.items() if len(ids) == 1}
     wrap = lambda text: "# Copyright 2020 Foo\n# " + "\n# ".join(textwrap.wrap(text, 70)) + "\n#\n# More words follow"
-    rows = [([alone[i]], wrap(text)) for i, text in sentences if i in alone and not text.startswith("SPDX")]
+    rows = [([alone[i]], wrap(text)) for i, text in sentences if i in alone and not text.startswith(("SPDX", "License: "))]
+    rows += [([alone[i]], f"Foo 1.0\n  {text}\nAuthor: Bar") for i, text in sentences if text.startswith("License: ")]
     rows += [([name.removesuffix("/named")], f"// SPDX-License-Identifier: {name.removesuffix('/named')}\nint x;") for name in rules]
     rows += [(["Apache-2.0", "MIT"], "# SPDX-License-Identifier: (MIT OR Apache-2.0)"), (["GPL-2.0-or-later"], "/* SPDX-License-Identifier: GPL-2.0+ */")]
     mit = dict(sentences)
     rows.append((["MIT"], f"MIT License\n\nCopyright (c) 2020 Foo\n\n{textwrap.fill(mit['mit-grant'], 70)}\n\n{textwrap.fill(mit['mit-notice'], 70)}\n"))
     got = find_licences(spark.createDataFrame(rows, "expected array<string>, text string")).collect()
     assert [(r["expected"], r["licences"], r["text"]) for r in got if r["licences"] != r["expected"]] == []
+
+
+def test_everyday_grants_and_denials(spark):
+    rows = [
+        (["MIT"], "This project is licensed under the MIT License - see the LICENSE file for details."),
+        (["MIT"], "The code is released under the MIT license (see LICENSE)."),
+        (["Apache-2.0", "MIT"], "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+        (["GPL-3.0-or-later"], "Licensed under the GPL v3 or later."),
+        (["GPL-2.0-only"], "Foo is free software, distributed under GNU GPL version 2."),
+        (["MIT"], "License: MIT"), (["Apache-2.0"], "# Licence: Apache License 2.0"), (["MIT"], "Released under MIT."),
+        ([], "This project is not licensed under the MIT License."), ([], "It is no longer available under the GPL v3."),
+        ([], "The MIT License is short."), ([], "We met under the MIT dome."), ([], "Licensed under the Permit License."),
+    ]
+    got = find_licences(spark.createDataFrame([(*r, "x") for r in rows], "expected array<string>, text string, licence_key string")).collect()
+    assert [(r["expected"], r["licences"], r["text"]) for r in got if r["licences"] != r["expected"]] == []
+    assert all(r["licence_key"] == "x" for r in got) and sum(r["n_unknown"] for r in got) >= 3
