@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions.columns import col_of
+from motorlens.session import scratch_path
+from motorlens.sources.sinks import write_parquet
 
 
 def quantile(c: str | Column, q: float | Sequence[float], accuracy: int | None = None) -> Column:
@@ -52,8 +54,8 @@ def box_stats(df: DataFrame, key: str, value: str, accuracy: int | None = None)
     """Box-plot statistics of ``value`` per ``key``.
 
     Quartiles interpolate linearly; whiskers are the outermost values within 1.5 IQR of the
-    quartiles; outliers counts values beyond them. Two aggregations: quartiles per group, then
-    a pass over the rows joined to their group's fences (a small per-group table).
+    quartiles; outliers counts values beyond them. Two aggregations: quartiles per group, which are
+    stored, then a pass over the rows joined to their group's fences.
     """
     rows = df.select(key, value).filter(F.col(value).isNotNull())
     quart = rows.groupBy(key).agg(
@@ -66,6 +68,7 @@ def box_stats(df: DataFrame, key: str, value: str, accuracy: int | None = None)
         F.col("_qs")[1].alias("median"),
         F.col("_qs")[2].alias("q3"),
     )
+    quart = write_parquet(quart, scratch_path(df.sparkSession, "quartiles"))
     fences = quart.select(
         key,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),

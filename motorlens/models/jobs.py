@@ -45,10 +45,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (input_fingerprint(spark, table_path(data_dir, "car_ads")),)
 
     def build() -> DataFrame:
-        clean = clean_listings_frame(spark, data_dir)
-        feats = mp.model_feature_table(clean).join(
-            mp.above_median_label(clean).select("listing_id", "price_pln", F.col("above_median").alias("label")), "listing_id"
-        )
+        labelled = mp.above_median_label(clean_listings_frame(spark, data_dir))
+        feats = mp.model_feature_table(labelled, "price_pln", F.col("above_median").alias("label"))
         feats = mp.split_random(feats).withColumnRenamed("split", "split_random")
         feats = mp.split_stratified(feats, "fuel_type").drop("stratum").withColumnRenamed("split", "split_fuel")
         feats = mp.split_stratified(feats, "label").drop("stratum").withColumnRenamed("split", "split_label")

@@ -1,16 +1,14 @@
 """Model inputs: labels, reproducible splits, feature tables and the statistics fitted on training rows.
 
-Splits and samples use a seeded hash of ``listing_id`` salted per purpose, so a row's side never
-depends on partitioning or on other rows. The stratified split needs exact per-stratum counts;
-rows are ranked inside hash buckets of each stratum and offset by the counts of earlier buckets
-(a small table), so no stratum is ranked in a single task.
+Splits and samples use a seeded hash of ``listing_id`` salted per purpose, so they do not depend
+on partitioning. The stratified split draws an exact count from each stratum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.config import (
@@ -22,12 +20,10 @@ from motorlens.config import (
     TEST_SHARE,
 )
 from motorlens.functions.columns import seeded_unit
-from motorlens.functions.stats import median
 from motorlens.operators.distributions import column_quantiles
+from motorlens.operators.drawing import BUCKETS, mark_drawn
 from motorlens.operators.vocabulary import top_values, value_counts_long
 
-SPLIT_BUCKETS = 512
-
 
 def flag_columns(clean: DataFrame) -> list[str]:
     """The equipment flag columns of a clean table, in tag rank order (their column order)."""
@@ -36,7 +32,7 @@ def flag_columns(clean: DataFrame) -> list[str]:
 
 def above_median_label(clean: DataFrame, value: str = "price_pln") -> DataFrame:
     """1 when the value is strictly above the median of all rows, else 0."""
-    med = clean.agg(median(value).alias("_med"))
+    med = column_quantiles(clean, [value], [0.5]).select(F.col("quantiles")[0].alias("_med"))
     return clean.crossJoin(F.broadcast(med)).withColumn(
         "above_median", F.when(F.col(value) > F.col("_med"), F.lit(1)).otherwise(F.lit(0))
     ).drop("_med")
@@ -49,40 +45,25 @@ def split_random(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 
 
 def split_stratified(df: DataFrame, stratum: str = "fuel_type", test_share: float = TEST_SHARE, seed: int = SEED,
-                     buckets: int = SPLIT_BUCKETS) -> DataFrame:
+                     buckets: int = BUCKETS) -> DataFrame:
     """Adds ``stratum`` and ``split``: in a stratum of m rows exactly floor(share·m + 0.5) are test.
 
     The test rows of a stratum are those with the smallest seeded hashes.
     """
-    h = seeded_unit(seed, "split_stratified", "listing_id")
-    keyed = df.withColumn("stratum", F.col(stratum).cast("string")).withColumn("_h", h).withColumn(
-        "_b", F.floor(F.col("_h") * buckets).cast("int")
-    )
-    per_bucket = keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    wb = Window.partitionBy("stratum").orderBy("_b")
-    offsets = per_bucket.select(
-        "stratum", "_b",
-        (F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bn")).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy("stratum")).alias("_m"),
-    )
-    wr = Window.partitionBy("stratum", "_b").orderBy("_h", "listing_id")
-    ranked = keyed.join(offsets, ["stratum", "_b"], "inner").withColumn(
-        "_rank", F.col("_off") + F.row_number().over(wr)
-    )
-    n_test = F.floor(F.lit(float(test_share)) * F.col("_m") + F.lit(0.5))
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_b", "_off", "_m", "_rank")
+    n_test = F.floor(F.lit(float(test_share)) * F.col("_rows") + F.lit(0.5))
+    marked = mark_drawn(df.withColumn("stratum", F.col(stratum).cast("string")), F.col("stratum"), n_test, seed, "split_stratified", buckets=buckets)
+    return marked.withColumn("split", F.when(F.col("drawn"), F.lit("test")).otherwise(F.lit("train"))).drop("drawn")
 
 
-def model_feature_table(clean: DataFrame) -> DataFrame:
-    """Log-price target, numeric inputs as double, flag columns, then the categorical inputs."""
+def model_feature_table(clean: DataFrame, *others: str | Column) -> DataFrame:
+    """Log-price target, numeric inputs as double, flag columns, the categorical inputs, then ``others``."""
     return clean.select(
         "listing_id",
         F.log1p("price_pln").alias("log_price"),
         *[F.col(c).cast("double").alias(c) for c in MODEL_NUMERIC_COLUMNS],
         *flag_columns(clean),
         *MODEL_CATEGORICAL_COLUMNS,
+        *others,
     )
 
 

@@ -1,8 +1,9 @@
 """Cleaning steps of the raw ads feed, each a DataFrame-to-DataFrame transform.
 
 Row-level steps are single projections. Steps that need a statistic compute it as a small
-aggregate and join it back (a one-row statistic as a broadcast cross join, a per-group one as
-an equi-join that AQE turns into a broadcast once its runtime size is known).
+aggregate and join it back: a one-row statistic as a broadcast cross join, a per-group one as
+a stored table. Spark knows the size of a stored table before it plans the join, so it
+broadcasts a small one and never moves the wide rows for it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from motorlens.functions.columns import (
     vehicle_age,
 )
 from motorlens.functions.stats import median, quantile
+from motorlens.operators.distributions import column_quantiles
+from motorlens.session import scratch_path
+from motorlens.sources.sinks import write_parquet
 
 
 def add_price_pln(df: DataFrame, eur_to_pln: float = 4.5) -> DataFrame:
@@ -71,10 +75,11 @@ def add_tag_flags(df: DataFrame, flags: Sequence[tuple[str, str]]) -> DataFrame:
 
 def price_cap_stats(df: DataFrame, q: float = 0.995, accuracy: int | None = None) -> DataFrame:
     """One row: the q-quantile of the non-NULL prices (zero and negative ones included) and their count."""
-    return df.agg(
-        quantile("price_pln", q, accuracy).alias("price_cap"),
-        F.count("price_pln").alias("priced_rows"),
-    )
+    priced = F.count("price_pln").alias("priced_rows")
+    if accuracy is not None:
+        return df.agg(quantile("price_pln", q, accuracy).alias("price_cap"), priced)
+    cap = column_quantiles(df, ["price_pln"], [q]).select(F.col("quantiles")[0].alias("price_cap"))
+    return cap.crossJoin(F.broadcast(df.agg(priced)))
 
 
 def keep_priced_under_cap(df: DataFrame, cap: DataFrame) -> DataFrame:
@@ -104,18 +109,21 @@ def impute_numeric(df: DataFrame, accuracy: int | None = None,
                    mode_column: str = "doors_number") -> DataFrame:
     """Group-median fill, then the global median of the group-filled column, then the mode of doors.
 
-    Group statistics are per-group rows joined back; global ones are one row cross-joined.
+    Group statistics are stored per-group rows joined back; global ones are one row cross-joined.
     """
     out = df
     for key, cols in by_group:
         stats = df.groupBy(key).agg(*[median(c, accuracy).alias(f"_gm_{c}") for c in cols])
-        out = out.join(stats, key, "left").withColumns({c: F.coalesce(F.col(c), F.col(f"_gm_{c}")) for c in cols})
+        out = out.join(write_parquet(stats, scratch_path(df.sparkSession, "group-medians")), key, "left").withColumns({c: F.coalesce(F.col(c), F.col(f"_gm_{c}")) for c in cols})
         out = out.drop(*[f"_gm_{c}" for c in cols])
     filled = [c for _, cols in by_group for c in cols]
-    glob = out.agg(
-        *[median(c, accuracy).alias(f"_g_{c}") for c in filled],
-        F.mode(F.col(mode_column), True).alias("_g_mode"),
-    )
+    mode = F.mode(F.col(mode_column), True).alias("_g_mode")
+    if accuracy is not None:
+        glob = out.agg(*[median(c, accuracy).alias(f"_g_{c}") for c in filled], mode)
+    else:
+        of = lambda c: F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0]))
+        glob = column_quantiles(out, filled, [0.5]).agg(*[of(c).alias(f"_g_{c}") for c in filled]).crossJoin(F.broadcast(out.agg(mode)))
+    glob = write_parquet(glob, scratch_path(df.sparkSession, "global-medians"))
     out = out.crossJoin(F.broadcast(glob))
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_g_{c}")) for c in filled})
     out = out.withColumn(mode_column, F.coalesce(F.col(mode_column), F.col("_g_mode")).cast("int"))
@@ -144,5 +152,5 @@ def add_popularity(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     out = df
     for column, name in columns.items():
         shares = share_table(df, column).select(column, F.col("share").alias(name))
-        out = out.join(shares, column, "left")
+        out = out.join(write_parquet(shares, scratch_path(df.sparkSession, "shares")), column, "left")
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.columns import transmission_label
 from motorlens.functions.stats import box_stats, median, rank_top
+from motorlens.operators.drawing import mark_drawn
 from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
 from motorlens.plans.cleaning import clean_listings_frame
 
@@ -326,13 +327,8 @@ def priciest_listings(spark: SparkSession, data_dir: str, n: int = 100) -> DataF
 
 
 def sample_listings(clean: DataFrame, n: int, seed: int = 42, salt: str = "sample") -> DataFrame:
-    """Exactly min(n, rows) rows drawn without replacement, each equally likely.
-
-    Each row's key is a seeded hash of its listing_id, so the draw does not depend on
-    partitioning; the n smallest keys are kept by a top-k (n rows per task at most).
-    """
-    keyed = clean.withColumn("_k", F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col("listing_id")))
-    return keyed.orderBy("_k", "listing_id").limit(int(n)).drop("_k")
+    """Exactly min(n, rows) rows drawn without replacement, each equally likely; the draw does not depend on partitioning."""
+    return mark_drawn(clean, F.lit(0), F.lit(int(n)), seed, salt).filter("drawn").drop("drawn")
 
 
 def price_mileage_sample(spark: SparkSession, data_dir: str, n: int = 8000, seed: int = 42) -> DataFrame:

@@ -9,7 +9,7 @@ from motorlens.config import MODEL_CATEGORICAL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from motorlens.operators.vocabulary import value_counts_long
 from motorlens.plans.cleaning import CLEAN_LISTINGS_SQL as _CLEAN
 from motorlens.plans.cleaning import LATEST_ADS_SQL as _LATEST
-from motorlens.plans.cleaning import clean_listings_frame, latest_ads
+from motorlens.plans.cleaning import clean_listings_frame, latest_ads_frame
 from motorlens.sources.tables import read_car_ads
 
 
@@ -53,18 +53,13 @@ def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted as one aggregation over (column, value) pairs, so the distinct step is a single
     shuffle for all columns rather than one per column.
     """
-    latest = latest_ads(read_car_ads(spark, data_dir))
+    latest = latest_ads_frame(spark, data_dir)
     text_cols = [c for c in RAW_COLUMNS if latest.schema[c].dataType.simpleString() == "string"]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
     long = latest.select(F.inline(pairs))
-    distinct = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.lit(1).alias("_one"))
-    dv = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    nulls = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("null_rows"))
-    return (
-        nulls.join(dv, "column_name", "left")
-        .select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"))
-    )
+    values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    null_rows = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_rows"))), F.lit(0))
+    return values.groupBy("column_name").agg(F.count("value").alias("distinct_values"), null_rows.alias("null_rows"))
 
 
 def approx_distinct_listings_by_brand(spark: SparkSession, data_dir: str, relative_sd: float = 0.02) -> DataFrame:

@@ -60,7 +60,10 @@ QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 
 def read_csv_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """All fields as text, RFC 4180 quoting (a quote inside a field is doubled)."""
+    """All fields as text; a quote inside a quoted field is doubled.
+
+    A field holds no line break, so that tasks can share a large file; a row cut by one stops the read.
+    """
     return spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', encoding="UTF-8",
                           mode="FAILFAST", enforceSchema=False, emptyValue=QUOTED_EMPTY, ignoreLeadingWhiteSpace=False,
                           ignoreTrailingWhiteSpace=False)
