@@ -56,6 +56,15 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def require_types(df: DataFrame, schema: Iterable[tuple[str, str]], table: str) -> None:
+    """Raises an error that names every column of ``schema`` that is missing or has another type."""
+    schema = list(schema)
+    require_columns(df, [name for name, _ in schema], table)
+    wrong = [f"{name} is {found}, not {kind}" for name, kind in schema if (found := df.schema[name].dataType.simpleString()) != kind]
+    if wrong:
+        raise TypeError(f"{table}: {'; '.join(wrong)}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -3,7 +3,7 @@
 import pytest
 
 from motorlens.models import jobs as models
-from motorlens.plans import cleaning, evaluation, market, pricing, profiling, requests, steps
+from motorlens.plans import cleaning, evaluation, feed, market, pricing, profiling, requests, steps
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     ("roc_curve", evaluation.roc_curve, evaluation.ROC_CURVE_SQL, ["model_name", "threshold"]),
     ("roc_auc", evaluation.roc_auc, evaluation.ROC_AUC_SQL, ["model_name"]),
     ("model_leaderboard", evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL, ["task", "model_name"]),
+    ("model_error_by_segment", evaluation.model_error_by_segment, evaluation.MODEL_ERROR_BY_SEGMENT_SQL, ["model_name", "segment", "value"]),
+    ("quarantine_bad_ads", feed.quarantine_bad_ads, feed.QUARANTINE_BAD_ADS_SQL, ["listing_id"]),
+    ("feed_alarms", feed.feed_alarms, feed.FEED_ALARMS_SQL, ["day", "measure"]),
     ("option_catalog", requests.option_catalog, requests.OPTION_CATALOG_SQL, ["brand", "brand_model", "option_kind"]),
     ("segment_defaults", requests.segment_defaults, requests.SEGMENT_DEFAULTS_SQL, ["brand", "brand_model"]),
     ("complete_requests", requests.complete_requests, requests.COMPLETE_REQUESTS_SQL, ["request_id"]),
