@@ -218,12 +218,13 @@ def class_texts(documents: DataFrame, threshold: float = 0.8, size: int = 5, tol
     linked = write_parquet(linked, scratch_path(spark, "linked"))
 
     roots = connected_components(linked.select(F.col("key").alias("a"), F.col("root").alias("b")))
-    return (
+    found = (
         copies.join(signatures.select("key"), "key")
         .join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(roots.select(F.col("node").alias("key"), "component"), "key", "left")
         .select("key", "first_id", F.coalesce("component", "key").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    return write_parquet(found, scratch_path(spark, "classes"))
 
 
 def find_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-6, block: int = 256) -> DataFrame:
