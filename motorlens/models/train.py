@@ -23,6 +23,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlens.config import OTHER
 from motorlens.models.prepare import fit_medians, fit_modes, scale_stats
 
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows
@@ -107,6 +108,12 @@ def identity_price_stage(output: str = "predicted_pln") -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, prediction AS {output} FROM __THIS__")
 
 
+def cap_stage(column: str, capped: str, kept: Sequence[str]) -> SQLTransformer:
+    """Adds ``capped``: the value of ``column`` when among the kept ones, else 'Other'."""
+    values = ", ".join(_sql_literal(v) for v in sorted({OTHER, *kept}))
+    return SQLTransformer(statement=f"SELECT *, CASE WHEN {_quote(column)} IN ({values}) THEN {_quote(column)} ELSE {_sql_literal(OTHER)} END AS {_quote(capped)} FROM __THIS__")
+
+
 def fit_pipeline(train: DataFrame, prep: Preprocessing, estimator, tail: Sequence) -> PipelineModel:
     """Fits preprocessing (already learned), the estimator and the output stages as one PipelineModel."""
     return Pipeline(stages=[*prep.stages(), estimator, *tail]).fit(train)
@@ -161,6 +168,12 @@ def boosted_regressor(seed: int = 42, num_trees: int = 500, max_depth: int = 6,
                         maxDepth=max_depth, stepSize=step_size, seed=seed, maxBins=64)
 
 
+def log_forest(seed: int = 42, num_trees: int = 20, max_depth: int = 12) -> RandomForestRegressor:
+    """A random forest on log price. All trees grow together, so a fit reads its rows about once per level of a tree."""
+    return RandomForestRegressor(labelCol="log_price", featuresCol="features", numTrees=num_trees, featureSubsetStrategy="onethird",
+                                 maxDepth=max_depth, minInstancesPerNode=2, seed=seed, maxBins=64)
+
+
 def logistic(n_train: int, c: float = 1.0, max_iter: int = 1000) -> LogisticRegression:
     """L2-penalised logistic regression: ½‖w‖² + C·Σ log-loss, as MLlib's mean loss + (1/(C·n))/2 ‖w‖²."""
     return LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter,

@@ -25,7 +25,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    read = df.sparkSession.read
+    return (read.schema(df.schema) if partition_by else read).parquet(path)  # without rows, a partitioned table has no file to tell its columns
 
 
 def write_json_report(df: DataFrame, path: str) -> DataFrame:
