@@ -1,15 +1,17 @@
 """Passages that repeat across documents, found in a De Bruijn graph of their words.
 
 Every run of 13 words is an edge of the graph. Of the words in a run, the three in a row with the smallest hash are
-its anchor, and the edges in a row that share an anchor are one path, handled as one row. A path that an earlier
-document also holds is repeated as a whole. Where documents hold different paths around an anchor, the graph branches,
-at the ends of passages and around edits; there the edges of the first document with each path are compared one
-by one. What counts as repeated goes back to the source documents and is applied to the words there.
+its anchor, and the edges in a row that share an anchor are one path, handled as one row. A path that several
+documents hold is shared as a whole. Where documents hold different paths around an anchor, their edges are compared
+one by one. Shared paths and edges that always follow each other, in every document that holds them, do not branch:
+joins find where the graph does, and what lies between two branchings becomes one passage. Its words are
+then read at its place in every document, and only documents with the same words there count as repeating it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motorlens.llm.words import Words, bound_batches, find_words, hash_runs, hash_words, mix, run_starts, slices, without
+from motorlens.llm.words import SPACED, Words, bound_batches, find_words, hash_runs, hash_words, mix, run_starts, slices, without
 from motorlens.sources.tables import read_table
 
 ANCHOR = 3
 
 
-def _paths(words: Words, span: int) -> dict[str, np.ndarray]:
+def _paths(words: Words, span: int, bits: int) -> dict[str, np.ndarray]:
     """Count of edges, text, anchor and hash of every path, and the first words and hashes of all edges."""
-    hashes = hash_words(words)
+    hashes = hash_words(words) & np.uint64((1 << bits) - 1)
     small = hash_runs(mix(hashes), ANCHOR)
     width, have = span - ANCHOR + 1, 1
     while have < width:  # the least of ever more neighbours
@@ -51,29 +53,30 @@ def _keys(p: dict[str, np.ndarray]) -> np.ndarray:
     return p["anchor"] ^ (p["path"] & ~np.uint64(0xFFFFFF))
 
 
-def _sorted_paths(span: int, again: bool):
-    """The first row of each path in a slice of documents, or the keys of those that a slice repeats."""
+def _sorted_paths(span: int, bits: int, again: bool):
+    """The first row of each path in a slice of documents, or all rows of those that several of its documents hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
-            p = _paths(find_words(batch.column("text")), span)
+            p = _paths(find_words(batch.column("text")), span, bits)
             rank, key = batch.column("rank").to_numpy()[p["text"]], _keys(p)
             order = np.lexsort((rank, key))
             rank, key, anchor = rank[order], key[order], p["anchor"][order]
             group = np.cumsum(np.append(False, key[1:] != key[:-1])[: len(key)])
             first = np.flatnonzero(np.diff(group, prepend=-1))
             if again:
-                later = np.flatnonzero(rank > rank[first][group])
-                yield pa.RecordBatch.from_arrays([pa.array(rank[later]), pa.array(key[later].view(np.int64))], ["rank", "key"])
+                several = rank[first] < rank[np.append(first, len(rank))[1:] - 1]
+                held = np.flatnonzero(several[group])
+                yield pa.RecordBatch.from_arrays([pa.array(rank[held]), pa.array(key[held].view(np.int64))], ["rank", "key"])
             else:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[first].view(np.int64)), pa.array(((key ^ anchor) >> np.uint64(24))[first].view(np.int64)), pa.array(rank[first])], ["anchor", "path", "rank"])
 
     return run
 
 
-def _branching_edges(span: int):
+def _branching_edges(span: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            p = _paths(find_words(batch.column("text")), span)
+            p = _paths(find_words(batch.column("text")), span, bits)
             keep = np.repeat(_listed(batch, "branching", _keys(p), p["text"]), p["size"])
             rank = batch.column("rank").to_numpy()[np.repeat(p["text"], p["size"])]
             yield pa.RecordBatch.from_arrays([pa.array(p["edges"][keep].view(np.int64)), pa.array(rank[keep])], ["edge", "rank"])
@@ -81,19 +84,75 @@ def _branching_edges(span: int):
     return run
 
 
-def _remove(span: int, names: list[str]):
+def _shared_parts(batch: pa.RecordBatch, words: Words, span: int, bits: int) -> dict[str, np.ndarray]:
+    """The shared paths and then the shared edges of all texts, each with the one right before and after it (0: none)."""
+    p = _paths(words, span, bits)
+    begin = p["at"][np.cumsum(p["size"]) - p["size"]]
+    paths = ("paths", _keys(p), mix(p["anchor"] + p["path"]), p["text"], begin, p["size"])
+    edges = ("edges", p["edges"], p["edges"], np.repeat(p["text"], p["size"]), p["at"], np.ones(len(p["at"]), np.int64))
+    found = []
+    for name, key, part, text, start, size in (paths, edges):
+        keep = _listed(batch, name, key, text)
+        before, after = np.zeros(len(part), np.uint64), np.zeros(len(part), np.uint64)
+        linked = np.flatnonzero(keep[1:] & keep[:-1] & (text[1:] == text[:-1]))
+        before[linked + 1], after[linked] = part[linked], part[linked + 1]
+        found.append([x[keep] for x in (part, text, start, size, before, after)])
+    return dict(zip(("part", "text", "start", "size", "before", "after"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+
+
+def _neighbours(span: int, bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            s = _shared_parts(batch, find_words(batch.column("text")), span, bits)
+            columns = [pa.array(s[x].view(np.int64)) for x in ("part", "before", "after")]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("rank").take(pa.array(s["text"]))], ["part", "before", "after", "rank"])
+
+    return run
+
+
+def _single_spaced(words: Words) -> tuple[memoryview, np.ndarray]:
+    """The words with one space after each, and where each begins; the last of a text may have none."""
+    size = words.ends - words.starts
+    spaced = words.ends < words.offsets[1:][words.text_of]
+    keep = SPACED[words.data]
+    keep[words.ends[spaced]] = True
+    data, after = words.data[keep], np.cumsum(size + spaced)
+    data[after[spaced] - 1] = 0x20
+    return memoryview(data), after - size - spaced
+
+
+def _passages(span: int, bits: int):
+    """Joins parts up to the next branching and reads their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"))
-            removed = np.zeros(len(words.starts), bool)
-            if len(batch.column("paths").flatten()) or len(batch.column("edges").flatten()):
-                p = _paths(words, span)
-                gone = np.repeat(_listed(batch, "paths", _keys(p), p["text"]), p["size"])
-                gone = p["at"][gone | _listed(batch, "edges", p["edges"], np.repeat(p["text"], p["size"]))]
-                change = np.zeros(len(removed) + 1, np.int64)
-                change[gone] += 1
-                change[gone + span] -= 1
-                removed = np.cumsum(change[:-1]) > 0
+            s = _shared_parts(batch, words, span, bits)
+            first = np.flatnonzero((s["before"] == 0) | _listed(batch, "branchings", s["part"], s["text"]))
+            last = np.append(first, len(s["part"]))[1:] - 1
+            start, end = s["start"][first], (s["start"] + s["size"])[last] + span - 1
+            data, begins = _single_spaced(words)
+            stops = begins[end - 1] + (words.ends - words.starts)[end - 1]
+            digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begins[start].tolist(), stops.tolist(), strict=True)]
+            text = s["text"][first]
+            own = [batch.column(x).take(pa.array(text)) for x in ("rank", "text_key")]
+            place = [pa.array(x - words.first[text], pa.int64()) for x in (start, end)]
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *own, *place], ["words", "rank", "text_key", "start", "end"])
+
+    return run
+
+
+def _remove(names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = find_words(batch.column("text"))
+            places = batch.column("repeated")
+            text = np.repeat(np.arange(batch.num_rows), pc.fill_null(places.value_lengths(), 0).to_numpy(zero_copy_only=False))
+            key, start, end = (x.to_numpy() for x in places.flatten().flatten())
+            own = batch.column("text_key").to_numpy()[text] == key  # other texts may have the same doc_id
+            change = np.zeros(len(words.starts) + 1, np.int64)
+            np.add.at(change, (start + words.first[text])[own], 1)
+            np.add.at(change, (end + words.first[text])[own], -1)
+            removed = np.cumsum(change[:-1]) > 0
             counts = np.diff(np.append(0, np.cumsum(removed))[words.first])
             new = {"text": pa.array(without(words, removed), pa.binary()).cast(pa.string()), "n_words": pa.array(words.counts), "n_removed": pa.array(counts)}
             document = batch.column("document")
@@ -102,7 +161,19 @@ def _remove(span: int, names: list[str]):
     return run
 
 
-def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
+def _branchings(parts: DataFrame) -> DataFrame:
+    """The parts that do not continue the one before them: it has other successors, or they have other predecessors.
+
+    Parts that nothing shared precedes begin a passage anyway and are left out.
+    """
+    ends = [f(x).alias(f"{name}_{x}") for x in ("before", "after") for name, f in (("low", F.min), ("high", F.max))]
+    around = parts.groupBy("part").agg(*ends)
+    leads = around.where("low_after = high_after and low_after != 0").select(F.col("part").alias("lead"), F.col("low_after").alias("next"))
+    follows = F.expr("low_before = high_before and low_before = lead and part = next")
+    return around.where("low_before != 0 or high_before != 0").join(leads, follows, "left_anti").select("part")
+
+
+def remove_repeats(documents: DataFrame, span: int = 13, hash_bits: int = 64) -> DataFrame:
     """Takes out of every text the words of passages that a document with a smaller ``doc_id`` also holds.
 
     A passage is ``span`` words (split by white space, compared as they are) in a row; longer ones consist of
@@ -111,27 +182,34 @@ def remove_repeats(documents: DataFrame, span: int = 13) -> DataFrame:
     as empty and comes back empty. A null ``doc_id`` ranks behind all others; rows with one ``doc_id`` do not
     take from each other. Columns of the input pass through, but for those with the names of new ones.
 
-    Words are compared by 64-bit hashes of whole passages.
+    Candidates are found by hashes made of ``hash_bits`` bits for each word, and confirmed by 128-bit digests of the words
+    at their places. Different passages with equal hashes are thus never taken for each other.
     """
     bound_batches(documents.sparkSession)
     schema = T.StructType([f for f in documents.schema if f.name not in ("n_words", "n_removed")]).add("n_words", "long").add("n_removed", "long")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    ranked = documents.select(rank.alias("rank"), "text", F.struct(*(F.col(f"`{name}`") for name in schema.names[:-2] if name != "text")).alias("document"))
+    ranked = documents.select(rank.alias("rank"), F.xxhash64("text").alias("text_key"), "text", F.struct(*(F.col(f"`{name}`") for name in schema.names[:-2] if name != "text")).alias("document"))
     texts = ranked.select("rank", "text")
     around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "path")
-    held = texts.mapInArrow(_sorted_paths(span, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
+    held = texts.mapInArrow(_sorted_paths(span, hash_bits, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
     held = held.withColumns({"branches": F.min("path").over(around) < F.max("path").over(around), "several": F.min("rank").over(around) < F.max("rank").over(around)}).where("several")
-    held = held.withColumn("first", F.min("rank").over(same)).where("branches or rank > first")
+    held = held.withColumn("shared", F.min("rank").over(same) < F.max("rank").over(same)).where("branches or shared")
     key = F.col("anchor").bitwiseXOR(F.shiftleft("path", 24))
-    again = texts.mapInArrow(_sorted_paths(span, True), "rank long, key long").select("rank", "key", F.lit(True).alias("again"))
-    found = held.select("rank", key.alias("key"), (F.col("rank") > F.col("first")).alias("again")).union(again)
-    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col("again") == x, F.col("key"))).alias(name) for name, x in (("paths", True), ("branching", False))))
-
-    edges = ranked.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span), "edge long, rank long")
-    earliest = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge", "first")
-    single = edges.join(earliest, "edge").where("rank > first").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
-    repeated = found.select("rank", "paths").join(single, "rank", "left")
-    return ranked.join(repeated, "rank", "left").mapInArrow(_remove(span, schema.names), schema)
+    inside = texts.mapInArrow(_sorted_paths(span, hash_bits, True), "rank long, key long").select("rank", "key", F.lit(True).alias("shared"), F.lit(False).alias("branches"))
+    found = held.select("rank", key.alias("key"), "shared", "branches").union(inside)
+    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col(x), F.col("key"))).alias(name) for name, x in (("paths", "shared"), ("branching", "branches"))))
+
+    edges = ranked.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span, hash_bits), "edge long, rank long")
+    several = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge")
+    single = edges.join(several, "edge").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
+    shared = found.select("rank", "paths").join(single, "rank", "left").where("size(paths) > 0 or edges is not null")
+
+    parts = ranked.join(shared, "rank").mapInArrow(_neighbours(span, hash_bits), "part long, before long, after long, rank long")
+    branchings = parts.where("before != 0").select("part", "rank").join(_branchings(parts), "part").groupBy("rank").agg(F.collect_set("part").alias("branchings"))
+    passages = ranked.join(shared, "rank").join(branchings, "rank", "left").mapInArrow(_passages(span, hash_bits), "words binary, rank long, text_key long, start long, end long")
+    sources = passages.groupBy("words").agg(F.min("rank").alias("source"), F.max("rank").alias("last")).where("source < last").select("words", "source")
+    repeated = passages.join(sources, "words").where("rank > source").groupBy("rank").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("repeated"))
+    return ranked.join(repeated, "rank", "left").mapInArrow(_remove(schema.names), schema)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

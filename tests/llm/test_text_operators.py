@@ -49,17 +49,47 @@ def split(text):
     return WORD.findall(text or "")
 
 
-def test_repeated_passages(documents, texts):
-    got, first = {r["doc_id"]: r for r in remove_repeats(documents).collect()}, {}
+def repeated_words(texts):
+    """For every text, its words and the positions of those that an earlier text repeats."""
+    first = {}
     for i, text in enumerate(texts):
         words, gone = split(text), set()
         for at in range(len(words) - 12):
             if first.setdefault(tuple(words[at : at + 13]), i) < i:
                 gone.update(range(at, at + 13))
+        yield i, words, gone
+
+
+def test_repeated_passages(documents, texts):
+    got = {r["doc_id"]: r for r in remove_repeats(documents).collect()}
+    for i, words, gone in repeated_words(texts):
         assert split(got[i]["text"]) == [w for at, w in enumerate(words) if at not in gone]
         assert (got[i]["n_words"], got[i]["n_removed"]) == (len(words), len(gone))
 
 
+def test_branching_passages(spark):
+    """Texts made of shared passages in changing order and cut at changing places, some with one word changed."""
+    rnd = random.Random(8)
+    passages = [[f"p{i}w{k}" for k in range(rnd.randint(13, 60))] for i in range(8)]
+    texts = []
+    for i in range(150):
+        words = [w for p in rnd.choices(passages, k=rnd.randint(1, 6)) for w in p[rnd.choice([0, 0, 5]) : rnd.choice([None, None, -4])]]
+        words[rnd.randrange(len(words))] = rnd.choice(["changed", words[0]])
+        texts.append(rnd.choice([" ", "\n", " \t "]).join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r for r in remove_repeats(rows).collect()}
+    for i, words, gone in repeated_words(texts):
+        assert split(got[i]["text"]) == [w for at, w in enumerate(words) if at not in gone]
+
+
+def test_passages_with_equal_hashes_are_told_apart(documents, texts):
+    """With one bit for each word, most passages have the hash of another one."""
+    got = {r["doc_id"]: r for r in remove_repeats(documents, hash_bits=1).collect()}
+    for i, words, gone in repeated_words(texts):
+        kept = iter(split(got[i]["text"]))
+        assert got[i]["n_removed"] <= len(gone) and all(w in kept for at, w in enumerate(words) if at not in gone)
+
+
 @pytest.mark.parametrize("block", [3, 256])
 def test_near_copies(documents, texts, block):
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := split(t)) else set() for t in texts]
