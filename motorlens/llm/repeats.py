@@ -3,9 +3,9 @@
 Every run of 13 words is an edge of the graph. Of the words in a run, the three in a row with the smallest hash are
 its anchor, and the edges in a row that share an anchor are one path, handled as one row. A path that several
 documents hold is shared as a whole. Where documents hold different paths around an anchor, their edges are compared
-one by one. Shared paths and edges that always follow each other, in every document that holds them, do not branch:
-joins find where the graph does, and what lies between two branchings becomes one passage. Its words are
-then read at its place in every document, and only documents with the same words there count as repeating it.
+one by one. Shared paths and edges that have the same neighbours in every document do not branch. Where the graph does
+is joined back to the documents, and what lies between two branchings becomes one passage. Its words are then
+read at its place in every document, and only documents with the same words there count as repeating it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from motorlens.llm.words import SPACED, Words, bound_batches, find_words, hash_r
 from motorlens.sources.tables import read_table
 
 ANCHOR = 3
+#: Marks the key of a path whose edges are to be compared one by one.
+BRANCHING = np.uint64(1)
 
 
 def _paths(words: Words, span: int, bits: int) -> dict[str, np.ndarray]:
@@ -50,7 +52,7 @@ def _listed(batch: pa.RecordBatch, name: str, values: np.ndarray, text: np.ndarr
 
 def _keys(p: dict[str, np.ndarray]) -> np.ndarray:
     """A key for each path, made of its anchor and enough of its hash to tell the paths around one anchor."""
-    return p["anchor"] ^ (p["path"] & ~np.uint64(0xFFFFFF))
+    return (p["anchor"] ^ (p["path"] & ~np.uint64(0xFFFFFF))) & ~BRANCHING
 
 
 def _sorted_paths(span: int, bits: int, again: bool):
@@ -77,7 +79,7 @@ def _branching_edges(span: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             p = _paths(find_words(batch.column("text")), span, bits)
-            keep = np.repeat(_listed(batch, "branching", _keys(p), p["text"]), p["size"])
+            keep = np.repeat(_listed(batch, "paths", _keys(p) | BRANCHING, p["text"]), p["size"])
             rank = batch.column("rank").to_numpy()[np.repeat(p["text"], p["size"])]
             yield pa.RecordBatch.from_arrays([pa.array(p["edges"][keep].view(np.int64)), pa.array(rank[keep])], ["edge", "rank"])
 
@@ -104,8 +106,8 @@ def _neighbours(span: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             s = _shared_parts(batch, find_words(batch.column("text")), span, bits)
-            columns = [pa.array(s[x].view(np.int64)) for x in ("part", "before", "after")]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column("rank").take(pa.array(s["text"]))], ["part", "before", "after", "rank"])
+            around = (s["before"] >> np.uint64(32) << np.uint64(32)) | (s["after"] >> np.uint64(32))  # half of each hash tells them apart
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (s["part"], around)), batch.column("rank").take(pa.array(s["text"]))], ["part", "around", "rank"])
 
     return run
 
@@ -127,7 +129,8 @@ def _passages(span: int, bits: int):
         for batch in slices(batches):
             words = find_words(batch.column("text"))
             s = _shared_parts(batch, words, span, bits)
-            first = np.flatnonzero((s["before"] == 0) | _listed(batch, "branchings", s["part"], s["text"]))
+            branches = _listed(batch, "branchings", s["part"], s["text"])
+            first = np.flatnonzero((s["before"] == 0) | branches | np.append(True, branches)[:-1])
             last = np.append(first, len(s["part"]))[1:] - 1
             start, end = s["start"][first], (s["start"] + s["size"])[last] + span - 1
             data, begins = _single_spaced(words)
@@ -135,7 +138,7 @@ def _passages(span: int, bits: int):
             digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begins[start].tolist(), stops.tolist(), strict=True)]
             text = s["text"][first]
             own = [batch.column(x).take(pa.array(text)) for x in ("rank", "text_key")]
-            place = [pa.array(x - words.first[text], pa.int64()) for x in (start, end)]
+            place = [pa.array(x - words.first[text], pa.int32()) for x in (start, end)]
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *own, *place], ["words", "rank", "text_key", "start", "end"])
 
     return run
@@ -161,18 +164,6 @@ def _remove(names: list[str]):
     return run
 
 
-def _branchings(parts: DataFrame) -> DataFrame:
-    """The parts that do not continue the one before them: it has other successors, or they have other predecessors.
-
-    Parts that nothing shared precedes begin a passage anyway and are left out.
-    """
-    ends = [f(x).alias(f"{name}_{x}") for x in ("before", "after") for name, f in (("low", F.min), ("high", F.max))]
-    around = parts.groupBy("part").agg(*ends)
-    leads = around.where("low_after = high_after and low_after != 0").select(F.col("part").alias("lead"), F.col("low_after").alias("next"))
-    follows = F.expr("low_before = high_before and low_before = lead and part = next")
-    return around.where("low_before != 0 or high_before != 0").join(leads, follows, "left_anti").select("part")
-
-
 def remove_repeats(documents: DataFrame, span: int = 13, hash_bits: int = 64) -> DataFrame:
     """Takes out of every text the words of passages that a document with a smaller ``doc_id`` also holds.
 
@@ -190,25 +181,24 @@ def remove_repeats(documents: DataFrame, span: int = 13, hash_bits: int = 64) ->
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     ranked = documents.select(rank.alias("rank"), F.xxhash64("text").alias("text_key"), "text", F.struct(*(F.col(f"`{name}`") for name in schema.names[:-2] if name != "text")).alias("document"))
     texts = ranked.select("rank", "text")
-    around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "path")
+    differs = lambda value, *keys: F.min(value).over(Window.partitionBy(*keys)) < F.max(value).over(Window.partitionBy(*keys))
     held = texts.mapInArrow(_sorted_paths(span, hash_bits, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
-    held = held.withColumns({"branches": F.min("path").over(around) < F.max("path").over(around), "several": F.min("rank").over(around) < F.max("rank").over(around)}).where("several")
-    held = held.withColumn("shared", F.min("rank").over(same) < F.max("rank").over(same)).where("branches or shared")
-    key = F.col("anchor").bitwiseXOR(F.shiftleft("path", 24))
-    inside = texts.mapInArrow(_sorted_paths(span, hash_bits, True), "rank long, key long").select("rank", "key", F.lit(True).alias("shared"), F.lit(False).alias("branches"))
-    found = held.select("rank", key.alias("key"), "shared", "branches").union(inside)
-    found = found.groupBy("rank").agg(*(F.collect_set(F.when(F.col(x), F.col("key"))).alias(name) for name, x in (("paths", "shared"), ("branching", "branches"))))
-
-    edges = ranked.join(found.where(F.size("branching") > 0).select("rank", "branching"), "rank").mapInArrow(_branching_edges(span, hash_bits), "edge long, rank long")
-    several = edges.groupBy("edge").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("edge")
-    single = edges.join(several, "edge").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
-    shared = found.select("rank", "paths").join(single, "rank", "left").where("size(paths) > 0 or edges is not null")
-
-    parts = ranked.join(shared, "rank").mapInArrow(_neighbours(span, hash_bits), "part long, before long, after long, rank long")
-    branchings = parts.where("before != 0").select("part", "rank").join(_branchings(parts), "part").groupBy("rank").agg(F.collect_set("part").alias("branchings"))
-    passages = ranked.join(shared, "rank").join(branchings, "rank", "left").mapInArrow(_passages(span, hash_bits), "words binary, rank long, text_key long, start long, end long")
-    sources = passages.groupBy("words").agg(F.min("rank").alias("source"), F.max("rank").alias("last")).where("source < last").select("words", "source")
-    repeated = passages.join(sources, "words").where("rank > source").groupBy("rank").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("repeated"))
+    held = held.withColumns({"branches": differs("path", "anchor"), "several": differs("rank", "anchor")}).where("several")
+    held = held.withColumn("shared", differs("rank", "anchor", "path")).where("branches or shared")
+    key = F.col("anchor").bitwiseXOR(F.shiftleft("path", 24)).bitwiseAND(~1)
+    marked = F.filter(F.array(F.when(F.col("shared"), key), F.when(F.col("branches"), key.bitwiseOR(1))), F.isnotnull)
+    inside = texts.mapInArrow(_sorted_paths(span, hash_bits, True), "rank long, key long")
+    found = held.select("rank", F.explode(marked).alias("key")).union(inside).groupBy("rank").agg(F.collect_set("key").alias("paths"))
+
+    edges = ranked.join(found.where(F.exists("paths", lambda x: x.bitwiseAND(1) == 1)), "rank").mapInArrow(_branching_edges(span, hash_bits), "edge long, rank long")
+    single = edges.withColumn("several", differs("rank", "edge")).where("several").groupBy("rank").agg(F.collect_set("edge").alias("edges"))
+    shared = ranked.join(found, "rank").join(single, "rank", "left")
+
+    parts = shared.mapInArrow(_neighbours(span, hash_bits), "part long, around long, rank long")
+    branchings = parts.withColumn("branches", differs("around", "part")).where("branches").groupBy("rank").agg(F.collect_set("part").alias("branchings"))
+    passages = shared.join(branchings, "rank", "left").mapInArrow(_passages(span, hash_bits), "words binary, rank long, text_key long, start int, end int")
+    source = F.min("rank").over(Window.partitionBy("words"))
+    repeated = passages.withColumn("source", source).where("rank > source").groupBy("rank").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("repeated"))
     return ranked.join(repeated, "rank", "left").mapInArrow(_remove(schema.names), schema)
 
 
