@@ -184,7 +184,8 @@ def remove_repeats(documents: DataFrame, span: int = 13, hash_bits: int = 64) ->
     differs = lambda value, *keys: F.min(value).over(Window.partitionBy(*keys)) < F.max(value).over(Window.partitionBy(*keys))
     held = texts.mapInArrow(_sorted_paths(span, hash_bits, False), "anchor long, path long, rank long")  # an anchor has few rows for each slice
     held = held.withColumns({"branches": differs("path", "anchor"), "several": differs("rank", "anchor")}).where("several")
-    held = held.withColumn("shared", differs("rank", "anchor", "path")).where("branches or shared")
+    first = F.min("rank").over(Window.partitionBy("anchor", "path"))  # later documents repeat the whole path, whatever its edges
+    held = held.withColumns({"shared": differs("rank", "anchor", "path"), "branches": F.col("branches") & (F.col("rank") == first)}).where("branches or shared")
     key = F.col("anchor").bitwiseXOR(F.shiftleft("path", 24)).bitwiseAND(~1)
     marked = F.filter(F.array(F.when(F.col("shared"), key), F.when(F.col("branches"), key.bitwiseOR(1))), F.isnotnull)
     inside = texts.mapInArrow(_sorted_paths(span, hash_bits, True), "rank long, key long")
