@@ -5,10 +5,14 @@ import random
 import re
 import textwrap
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from motorlens.llm import quality_model
 from motorlens.llm.archives import read_archives, write_archives
 from motorlens.llm.contamination import find_passages, remove_passages
 from motorlens.llm.hidden_markov import Segments, score_texts
@@ -16,7 +20,7 @@ from motorlens.llm.licences import find_licences, known_sentences
 from motorlens.llm.line_rules import apply_line_rules
 from motorlens.llm.mixing import mix_sources, mixed_texts
 from motorlens.llm.near_copies import find_near_copies
-from motorlens.llm.quality_model import rate_documents
+from motorlens.llm.quality_model import rate_documents, train_model
 from motorlens.llm.repeats import remove_repeats
 from motorlens.llm.toxicity import maximal_segments, score_toxicity
 from motorlens.session import scratch_path
@@ -220,6 +224,27 @@ def test_classifiers_on_labelled_and_empty_tables(spark):
     assert score_toxicity(documents.limit(0), labels).count() == rate_documents(documents.limit(0), labels).count() == 0
 
 
+def test_quality_model_learns_from_half_of_any_corpus(spark, monkeypatch):
+    documents = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    taught = []
+    monkeypatch.setattr(quality_model, "train_model", lambda texts: taught.append(texts.count()) or train_model(texts.limit(1)))
+    rate_documents(documents, documents.select("doc_id", F.lit(1).alias("quality")))
+    assert 160 < taught[0] < 240
+
+
+def test_probabilities_add_up_without_rare_ngrams(spark, texts):
+    documents = spark.createDataFrame([(t,) for t in texts if t], "text string")
+    letters = pa.RecordBatch.from_arrays([pa.array([chr(i) for i in range(128)])], ["text"])
+    sizes = []
+    for most in (1_000_000, 150):
+        model = train_model(documents, most=most)
+        sizes.append(np.count_nonzero(model[0][0]))
+        chance = 10.0 ** -next(quality_model._score(SimpleNamespace(value=model), quality_model.ORDER)([letters])).column("surprise").to_numpy()
+        seen = sum(chance) + 128 * chance[1]
+        assert 0.9 < seen < 1.0001
+    assert sizes[1] < sizes[0]
+
+
 def test_licences_by_sentences(spark):
     sentence = dict(known_sentences()[0])
     rows = [(1, "\n * ".join(sentence[x] for x in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))), (2, sentence["mit-notice"]), (3, None), (4, "Foo. This project is licensed under the terms of the MIT license.")]
