@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from motorlens.functions.columns import parse_day_month_year, parse_tag_list, transmission_label
 from motorlens.functions.stats import box_stats
 from motorlens.models.prepare import split_stratified
+from motorlens.operators.cleaning import add_tag_flags
 from motorlens.operators.dedup import latest_copies
 from motorlens.operators.vocabulary import tag_flag_names, top_values, value_counts_long
 from motorlens.plans.evaluation import roc_auc_table, roc_curve_table
@@ -72,6 +73,20 @@ def test_latest_copy_wins_and_repeats_count_once(spark):
     assert a[1] == 90.0 and a[2] in (50.0, 55.0) and a[3] is None and len(a) == 3
 
 
+def test_latest_copies_sort_only_rows_dealt_by_key(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 100.0)], "listing_id bigint, ingested_at timestamp, price double")
+    plan = latest_copies(df)._jdf.queryExecution().executedPlan().toString()
+    _, before_the_shuffle = plan.split("Exchange hashpartitioning(listing_id")
+    assert "Aggregate" not in before_the_shuffle and "Sort" not in before_the_shuffle
+
+
+def test_tag_flags_share_one_search(spark):
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", None]), (3, []), (4, None)], "id int, features_list array<string>")
+    flagged = add_tag_flags(df, [("a", "feat_a"), ("b", "feat_b"), ("c", "feat_c")])
+    assert [tuple(r)[2:] for r in flagged.orderBy("id").collect()] == [(1, 1, 0), (0, 1, 0), (0, 0, 0), (0, 0, 0)]
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("array_contains") == 1
+
+
 def _quantile(xs, p):
     xs = sorted(xs)
     r = p * (len(xs) - 1)
