@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from motorlens.models import jobs
+from motorlens.models import boosting, jobs
 from motorlens.models import train as mt
 
 
@@ -35,3 +35,22 @@ def test_a_category_takes_one_code_whatever_its_slots(spark, cars):
     ready = mt.Pipeline(stages=prep.stages()).fit(cars).transform(cars)
     coding, blocks = mt.log_gbt(prep).blocks(ready, F.col("listing_id") < 0)
     assert coding.slots == 42 and sum(len(r["codes"]) for r in blocks.collect()) == 3 * 3000
+
+
+def test_few_rows_take_few_jobs_and_give_the_same_trees(spark, cars, monkeypatch):
+    prep = mt.fit_preprocessing(cars, ["x", "flag"], ["model"])
+
+    def fitted(group):
+        spark.sparkContext.setJobGroup(group, "a fit")
+        try:
+            model = mt.fit_pipeline(cars, prep, mt.log_gbt(prep, max_iter=10), [])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        predictions = [r[0] for r in model.transform(cars).orderBy("listing_id").select("prediction").collect()]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), predictions
+
+    jobs_alone, alone = fitted("alone")
+    monkeypatch.setattr(boosting, "ALONE_ROWS", 0)
+    jobs_spread, spread = fitted("spread")
+    assert jobs_alone < 20 < 10 * 5 <= jobs_spread
+    assert alone == pytest.approx(spread)
